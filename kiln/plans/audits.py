@@ -195,3 +195,140 @@ def late_rows_below_high_water(spark: SparkSession, data_dir: str, landed_after:
         (F.col("ordered_at") >= F.lit(landed_after).cast("timestamp_ntz")) & (F.col(ORDERS.cdc) <= F.lit(mark["high_water"]))
     ).select("id", ORDERS.cdc, "ordered_at", "status")
 
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+# Every source's CDC values under its entity key.
+_SOURCE_CDC_SQL = """
+    SELECT 'FISCAL_CALENDARS' AS e, id, xmin__text__bigint AS c FROM erp_fiscal_calendars
+    UNION ALL SELECT 'PRODUCTS', id, xmin__text__bigint FROM erp_products
+    UNION ALL SELECT 'DW_USERS_VIEW', id, xmin FROM erp_users
+    UNION ALL SELECT 'ORDERS', id, xmin__text__bigint FROM erp_orders
+"""
+
+CDC_WINDOW_FULL_SQL = f"""
+SELECT e AS entity_key, min(c) AS lowest_cdc, max(c) AS highest_cdc, count(*) AS row_count
+FROM ({_SOURCE_CDC_SQL}) GROUP BY e
+"""
+
+CDC_HIGH_WATER_SQL = """
+SELECT database_key, schema_key, entity_key, entity_type,
+       max(TRY_CAST(highest_cdc AS BIGINT)) AS high_water, count(*) AS audit_count
+FROM audit_ledger GROUP BY ALL
+"""
+
+_MARKS_SQL = """
+    SELECT entity_key, max(TRY_CAST(highest_cdc AS BIGINT)) AS mark, arg_max(entity_type, audit_key) AS etype
+    FROM audit_ledger GROUP BY entity_key
+"""
+
+CDC_WINDOW_INCREMENTAL_SQL = f"""
+SELECT e AS entity_key, min(c) AS lowest_cdc, max(c) AS highest_cdc, count(*) AS new_row_count
+FROM ({_SOURCE_CDC_SQL}) s LEFT JOIN ({_MARKS_SQL}) m ON m.entity_key = s.e
+WHERE c IS NOT NULL AND (m.mark IS NULL OR c > m.mark)
+GROUP BY e
+"""
+
+AUDIT_OPEN_INCREMENTAL_SQL = f"""
+WITH w AS ({CDC_WINDOW_INCREMENTAL_SQL})
+SELECT (SELECT max(audit_key) FROM audit_ledger) + row_number() OVER (ORDER BY w.entity_key) AS audit_key,
+       'In Process' AS audit_status,
+       CASE w.entity_key WHEN 'DW_USERS_VIEW' THEN 'XMIN' ELSE 'XMIN__TEXT__BIGINT' END AS cdc_target,
+       coalesce(m.etype, 'Table') AS entity_type, w.entity_key, 'ERP' AS schema_key, 'RAW' AS database_key,
+       '2026.02' AS release, '1.5.2' AS engine_version, '0.9.3' AS app_version,
+       CAST(lowest_cdc AS VARCHAR) AS lowest_cdc, CAST(highest_cdc AS VARCHAR) AS highest_cdc
+FROM w LEFT JOIN ({_MARKS_SQL}) m ON m.entity_key = w.entity_key
+"""
+
+AUDIT_OPEN_FULL_REFRESH_SQL = f"""
+WITH w AS (SELECT e, min(c) AS lo, max(c) AS hi FROM ({_SOURCE_CDC_SQL}) WHERE c IS NOT NULL GROUP BY e)
+SELECT 99999 + row_number() OVER (ORDER BY e) AS audit_key, 'In Process' AS audit_status,
+       CASE e WHEN 'DW_USERS_VIEW' THEN 'XMIN' ELSE 'XMIN__TEXT__BIGINT' END AS cdc_target,
+       'Table' AS entity_type, e AS entity_key, 'ERP' AS schema_key, 'RAW' AS database_key,
+       '2026.02' AS release, '1.5.2' AS engine_version, '0.9.3' AS app_version,
+       CAST(lo AS VARCHAR) AS lowest_cdc, CAST(hi AS VARCHAR) AS highest_cdc
+FROM w
+"""
+
+CDC_SLICE_SQL = """
+SELECT o.*, a.audit_key
+FROM erp_orders o JOIN audit_ledger a
+  ON a.entity_key = 'ORDERS'
+ AND o.xmin__text__bigint BETWEEN TRY_CAST(a.lowest_cdc AS BIGINT) AND TRY_CAST(a.highest_cdc AS BIGINT)
+"""
+
+AUDIT_CURRENT_SQL = """
+SELECT entity_key, max(audit_key) AS audit_key, arg_max(lowest_cdc, audit_key) AS lowest_cdc,
+       arg_max(highest_cdc, audit_key) AS highest_cdc
+FROM audit_ledger WHERE audit_status = 'In Process' GROUP BY entity_key
+"""
+
+AUDIT_UNSTAGED_SQL = """
+SELECT entity_key, audit_key,
+       CAST(row_number() OVER (PARTITION BY entity_key ORDER BY audit_key) AS INTEGER) AS pending_rank
+FROM audit_ledger WHERE audit_status = 'Completed' AND audit_key > 103000
+"""
+
+AUDIT_METRICS_SQL = f"""
+WITH a AS (SELECT * FROM audit_ledger WHERE audit_status = 'In Process'),
+w AS (
+  SELECT a.audit_key, s.id FROM a JOIN ({_SOURCE_CDC_SQL}) s
+    ON s.e = a.entity_key AND s.c BETWEEN TRY_CAST(a.lowest_cdc AS BIGINT) AND TRY_CAST(a.highest_cdc AS BIGINT)
+),
+g AS (SELECT audit_key, count(*) AS n FROM w GROUP BY 1),
+ev AS (SELECT audit_key, count(*) AS n FROM error_event_log GROUP BY 1),
+cl AS (
+  SELECT audit_key, count(*) AS n FROM w
+  WHERE NOT EXISTS (SELECT 1 FROM error_event_log x
+                    WHERE x.audit_key = w.audit_key AND x.record_identifier = CAST(w.id AS VARCHAR))
+  GROUP BY 1
+)
+SELECT a.audit_key, coalesce(g.n, 0) AS gross_record_count,
+       coalesce(g.n, 0) - coalesce(ev.n, 0) AS validated_record_count,
+       coalesce(ev.n, 0) AS error_event_count, coalesce(cl.n, 0) AS clean_record_count,
+       TIMESTAMP '2026-03-02 03:00:00' AS audit_completed_at, 20260302 AS audit_date_key
+FROM a LEFT JOIN g USING (audit_key) LEFT JOIN ev USING (audit_key) LEFT JOIN cl USING (audit_key)
+"""
+
+AUDIT_CLOSE_SQL = """
+SELECT audit_key, CASE WHEN audit_status = 'In Process' THEN 'Completed' ELSE audit_status END AS audit_status,
+       cdc_target, entity_type, entity_key, schema_key, database_key, release, engine_version, app_version,
+       lowest_cdc, highest_cdc
+FROM audit_ledger
+"""
+
+AUDIT_RECONCILIATION_SQL = f"""
+WITH a AS (SELECT * FROM audit_ledger WHERE audit_status = 'Completed'),
+w AS (
+  SELECT a.audit_key, s.id FROM a JOIN ({_SOURCE_CDC_SQL}) s
+    ON s.e = a.entity_key AND s.c BETWEEN TRY_CAST(a.lowest_cdc AS BIGINT) AND TRY_CAST(a.highest_cdc AS BIGINT)
+),
+ids AS (SELECT DISTINCT audit_key, id FROM w),
+marks AS (
+  SELECT ids.audit_key, ids.id,
+         bool_or(x.error_event_action = 'Reject') AS rejected, count(x.audit_key) > 0 AS has_event
+  FROM ids LEFT JOIN error_event_log x
+    ON x.audit_key = ids.audit_key AND x.record_identifier = CAST(ids.id AS VARCHAR)
+  GROUP BY 1, 2
+),
+orphans AS (
+  SELECT x.audit_key, count(*) AS n FROM error_event_log x
+  WHERE x.record_identifier <> 'Not Applicable'
+    AND NOT EXISTS (SELECT 1 FROM ids WHERE ids.audit_key = x.audit_key AND CAST(ids.id AS VARCHAR) = x.record_identifier)
+  GROUP BY 1
+)
+SELECT a.audit_key, a.entity_key,
+       (SELECT count(*) FROM w WHERE w.audit_key = a.audit_key) AS window_rows,
+       (SELECT count(*) FROM ids WHERE ids.audit_key = a.audit_key) AS window_ids,
+       (SELECT count(*) FROM marks WHERE marks.audit_key = a.audit_key AND marks.rejected) AS rejected_ids,
+       (SELECT count(*) FROM marks WHERE marks.audit_key = a.audit_key AND marks.has_event) AS event_ids,
+       coalesce((SELECT n FROM orphans WHERE orphans.audit_key = a.audit_key), 0) AS orphan_events
+FROM a
+"""
+
+LATE_ROWS_BELOW_HIGH_WATER_SQL = """
+SELECT id, xmin__text__bigint, ordered_at, status FROM erp_orders
+WHERE ordered_at >= TIMESTAMP '2026-03-02 00:00:00'
+  AND xmin__text__bigint <= (SELECT max(TRY_CAST(highest_cdc AS BIGINT)) FROM audit_ledger WHERE entity_key = 'ORDERS')
+"""

@@ -218,3 +218,117 @@ def halt_gate(spark, data_dir):
     folder = ErpFolder(spark, data_dir)
     return halt_gate_op(folder.events(), folder.ledger())
 
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+def _screen_sql(table: str, cdc: str, entity: str, column: str, suffix: str, where: str,
+                action: str = "Flag", record: str = "CAST(id AS VARCHAR)", subject: str | None = None) -> str:
+    """Distinct events of one screen over the whole table as audit 200000."""
+    return f"""
+SELECT DISTINCT CAST(200000 AS BIGINT) AS audit_key, 'RAW_ERP_{entity}_{column}_{suffix}' AS screen_name,
+       '{subject or column}' AS error_subject, {record} AS record_identifier, '{action}' AS error_event_action
+FROM {table} WHERE {cdc} IS NOT NULL AND ({where})
+"""
+
+
+def _users(column, suffix, where, action="Flag"):
+    return _screen_sql("erp_users", "xmin", "DW_USERS_VIEW", column, suffix, where, action)
+
+
+def _orders(column, suffix, where):
+    return _screen_sql("erp_orders", "xmin__text__bigint", "ORDERS", column, suffix, where)
+
+
+def _products(column, suffix, where):
+    return _screen_sql("erp_products", "xmin__text__bigint", "PRODUCTS", column, suffix, where)
+
+
+SCREEN_NOT_NULL_SQL = _users("FIRST_NAME", "NULL", "first_name IS NULL")
+SCREEN_UNIQUE_SQL = _users(
+    "EMAIL_ADDRESS", "UNIQUE",
+    "email_address IN (SELECT email_address FROM erp_users WHERE email_address IS NOT NULL GROUP BY 1 HAVING count(*) > 1)",
+)
+SCREEN_VALID_VALUES_SQL = _orders(
+    "STATUS", "VALID_VALUES",
+    "status IS NOT NULL AND status NOT IN ('placed', 'paid', 'shipped', 'delivered', 'cancelled', 'returned')",
+)
+SCREEN_BLACKLIST_SQL = _users("FIRST_NAME", "BLACKLIST", "first_name IN ('test', 'R2D2')", "Reject")
+SCREEN_RANGE_SQL = _orders("QUANTITY", "RANGE", "quantity < 1 OR quantity > 100")
+SCREEN_VALUES_AT_LEAST_SQL = _products("LIST_PRICE", "VALUES_AT_LEAST", "list_price < 0.01")
+SCREEN_EXACT_LENGTH_SQL = _users("ID", "LENGTH_VALUE", "length(CAST(id AS VARCHAR)) <> 8")
+SCREEN_MIN_LENGTH_SQL = _users("FIRST_NAME", "LENGTH_VALUE", "length(first_name) < 3")
+SCREEN_MAX_LENGTH_SQL = _orders("SHIPPING_NOTE", "LENGTH_VALUE", "length(shipping_note) > 500")
+SCREEN_VALID_NAME_SQL = _users("FIRST_NAME", "VALID_NAME", "NOT regexp_full_match(first_name, '[\\sA-Za-z''-]*')")
+SCREEN_DATE_RANGE_WITHIN_HISTORY_SQL = _users(
+    "CREATED_AT", "DATE_RANGE_WITHIN_HISTORY",
+    "created_at < TIMESTAMP '2007-04-01 00:00:00' OR created_at > TIMESTAMP '2026-07-02 00:00:00'",
+)
+SCREEN_COLUMN_ORDER_SQL = _orders("SHIPPED_AT", "COLUMN_ORDER", "shipped_at <= ordered_at")
+SCREEN_ASSOCIATION_SQL = _users("FIRST_NAME", "ASSOCIATION_ANN", "first_name = 'Ann' AND is_anonymous <> true")
+SCREEN_STATIC_VALUE_AFTER_SQL = _products(
+    "IS_ACTIVE", "STATIC_VALUE_AFTER", "discontinued_at > DATE '2000-01-01' AND is_active IS DISTINCT FROM false"
+)
+SCREEN_CUSTOM_SQL = _users("IS_ANONYMOUS", "ANONYMOUS_LOGIN", "is_anonymous AND last_login_at IS NOT NULL")
+SCREEN_CUSTOM_AGGREGATE_SQL = _screen_sql(
+    "erp_fiscal_calendars", "xmin__text__bigint", "FISCAL_CALENDARS", "HOL_IND", "HOLIDAY_SUM",
+    "fiscal_year IN (SELECT fiscal_year FROM erp_fiscal_calendars GROUP BY 1 HAVING coalesce(sum(hol_ind), 0) <> 55)",
+    record="'Not Applicable'", subject="HOL_IND - aggregate",
+)
+ERROR_EVENTS_AUDIT_LEVEL_SQL = _screen_sql(
+    "erp_users", "xmin", "DW_USERS_VIEW", "FIRST_NAME", "NULL", "first_name IS NULL", record="'Not Applicable'",
+)
+SCREEN_MATCHES_PATTERN_SQL = _products(
+    "SKU", "MATCHES_PATTERN", "sku IS NOT NULL AND NOT regexp_full_match(sku, 'SKU-[0-9]{6}-[A-Z0-9]+')"
+)
+SCREEN_FREQUENCY_DISTRIBUTION_SQL = """
+WITH c AS (SELECT currency AS v, count(*) AS n FROM erp_orders
+           WHERE xmin__text__bigint IS NOT NULL AND currency IS NOT NULL GROUP BY 1),
+t AS (SELECT sum(n) AS tot FROM c),
+e AS (SELECT * FROM (VALUES ('USD', 0.65), ('EUR', 0.20), ('GBP', 0.10), ('CAD', 0.05)) x(v, share)),
+s AS (SELECT coalesce(c.n / t.tot, 0) AS share, coalesce(e.share, 0) AS expected
+      FROM c FULL JOIN e ON c.v = e.v CROSS JOIN t)
+SELECT DISTINCT CAST(200000 AS BIGINT) AS audit_key, 'RAW_ERP_ORDERS_CURRENCY_FREQUENCY_DISTRIBUTION' AS screen_name,
+       'CURRENCY - aggregate' AS error_subject, 'Not Applicable' AS record_identifier, 'Flag' AS error_event_action
+FROM s WHERE abs(share - expected) > 0.02
+"""
+SCREEN_ROW_COUNT_RANGE_SQL = """
+WITH a AS (SELECT audit_key, TRY_CAST(lowest_cdc AS BIGINT) AS lo, TRY_CAST(highest_cdc AS BIGINT) AS hi
+           FROM audit_ledger WHERE entity_key = 'ORDERS'),
+n AS (SELECT a.audit_key, count(o.id) AS n FROM a LEFT JOIN erp_orders o ON o.xmin__text__bigint BETWEEN a.lo AND a.hi
+      GROUP BY 1)
+SELECT audit_key, 'RAW_ERP_ORDERS_ROW_COUNT_RANGE' AS screen_name, 'ROW_COUNT - aggregate' AS error_subject,
+       'Not Applicable' AS record_identifier, 'Flag' AS error_event_action
+FROM n WHERE n < 10 OR n > 100000000
+"""
+SCREEN_USERS_SUITE_SQL = " UNION ".join([
+    SCREEN_NOT_NULL_SQL, SCREEN_UNIQUE_SQL, SCREEN_BLACKLIST_SQL, SCREEN_MIN_LENGTH_SQL, SCREEN_VALID_NAME_SQL,
+    SCREEN_DATE_RANGE_WITHIN_HISTORY_SQL, SCREEN_ASSOCIATION_SQL, SCREEN_CUSTOM_SQL,
+])
+SCREEN_ORDERS_SUITE_SQL = " UNION ".join([
+    SCREEN_VALID_VALUES_SQL, SCREEN_RANGE_SQL, SCREEN_MAX_LENGTH_SQL, SCREEN_COLUMN_ORDER_SQL,
+    _orders("USER_ID", "NULL", "user_id IS NULL"),
+    _orders("CURRENCY", "VALID_VALUES", "currency IS NOT NULL AND currency NOT IN ('USD', 'EUR', 'GBP', 'CAD')"),
+])
+SCREEN_PRODUCTS_SUITE_SQL = " UNION ".join([
+    SCREEN_VALUES_AT_LEAST_SQL, SCREEN_STATIC_VALUE_AFTER_SQL, SCREEN_MATCHES_PATTERN_SQL,
+    _products("SKU", "UNIQUE", "sku IN (SELECT sku FROM erp_products WHERE sku IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+    _products("CATEGORY", "NULL", "category IS NULL"),
+])
+ORDER_STREAM_SCREENS_SQL = " UNION ".join([
+    SCREEN_VALID_VALUES_SQL, SCREEN_RANGE_SQL, SCREEN_MAX_LENGTH_SQL, SCREEN_COLUMN_ORDER_SQL,
+])
+HALT_GATE_SQL = """
+SELECT x.audit_key, any_value(a.entity_key) AS entity_key, count(*) AS halt_event_count,
+       count(DISTINCT x.record_identifier) AS halt_record_count
+FROM error_event_log x LEFT JOIN audit_ledger a ON a.audit_key = x.audit_key
+WHERE x.error_event_action = 'Halt' GROUP BY x.audit_key
+"""
+ERROR_EVENT_COUNTS_BY_SCREEN_SQL = """
+SELECT a.entity_key, x.screen_name, x.error_event_action, count(*) AS event_count,
+       count(DISTINCT (x.audit_key, x.record_identifier)) AS distinct_findings,
+       count(DISTINCT x.audit_key) AS audit_count,
+       count(*) FILTER (WHERE x.record_identifier = 'Not Applicable') AS audit_level_events
+FROM error_event_log x LEFT JOIN audit_ledger a ON a.audit_key = x.audit_key
+GROUP BY ALL
+"""
