@@ -59,10 +59,9 @@ def audit_scores(events: DataFrame, audits: DataFrame) -> DataFrame:
 
 def with_audit_score(rows: DataFrame, events: DataFrame, audits: DataFrame) -> DataFrame:
     """Add ``audit_quality_score``; the per-audit table is one row per audit."""
-    scores = audit_scores(events, audits).select("audit_key", "audit_quality_score")
-    return rows.join(F.broadcast(scores), "audit_key", "left").withColumn(
-        "audit_quality_score", F.coalesce(F.col("audit_quality_score"), F.lit(PASSED))
-    )
+    scores = audit_scores(events, audits).select(F.col("audit_key").alias("__ak"), "audit_quality_score")
+    joined = rows.join(F.broadcast(scores), rows["audit_key"] == scores["__ak"], "left")
+    return joined.select(*rows.columns, F.coalesce(F.col("audit_quality_score"), F.lit(PASSED)).alias("audit_quality_score"))
 
 
 def reject(scored: DataFrame) -> DataFrame:

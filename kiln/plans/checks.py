@@ -45,3 +45,41 @@ def check_foreign_key(spark, data_dir):
         C.check_foreign_key(orders, "user_id", folder.raw(USERS), "id"),
         C.check_foreign_key(orders, "product_id", folder.raw(PRODUCTS), "id"),
     ])
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+# The 13 declared columns of the order table.
+_ORDER_COLUMNS = [
+    "id", "xmin__text__bigint", "user_id", "product_id", "status", "quantity", "unit_price", "order_total",
+    "currency", "channel", "ordered_at", "shipped_at", "shipping_note",
+]
+READ_ENTITY_SQL = "SELECT " + ", ".join(_ORDER_COLUMNS) + " FROM erp_orders"
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS row_count FROM erp_orders"
+    for c in _ORDER_COLUMNS
+)
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS row_count FROM erp_products "
+    f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for c in ("sku", "name")
+)
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT 'status' AS column_name, status AS value, count(*) AS row_count FROM erp_orders
+WHERE status NOT IN ('placed', 'paid', 'shipped', 'delivered', 'cancelled', 'returned') GROUP BY status
+UNION ALL
+SELECT 'currency', currency, count(*) FROM erp_orders WHERE currency NOT IN ('USD', 'EUR', 'GBP', 'CAD') GROUP BY currency
+UNION ALL
+SELECT 'channel', channel, count(*) FROM erp_orders
+WHERE channel NOT IN ('web', 'mobile', 'store', 'partner_api') GROUP BY channel
+"""
+CHECK_PRIMARY_KEY_SQL = """
+SELECT id, count(*) AS row_count FROM erp_fiscal_calendars GROUP BY id HAVING count(*) > 1 OR id IS NULL
+"""
+CHECK_FOREIGN_KEY_SQL = """
+SELECT 'user_id' AS column_name, user_id AS value, count(*) AS child_row_count FROM erp_orders o
+WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM erp_users u WHERE u.id = o.user_id) GROUP BY user_id
+UNION ALL
+SELECT 'product_id', product_id, count(*) FROM erp_orders o
+WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM erp_products p WHERE p.id = o.product_id) GROUP BY product_id
+"""

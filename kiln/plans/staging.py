@@ -141,3 +141,83 @@ def stage_suspense(spark, data_dir):
     wh = Warehouse.fresh(spark, "stage_suspense")
     wh.write_snapshot("suspense_erp_orders", out)
     return wh.read_snapshot("suspense_erp_orders")
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+def _scored_sql(table: str, cdc: str, entity: str, statuses: str | None) -> str:
+    """Window rows of an entity's audits with their worst event action."""
+    status = f"AND a.audit_status IN ({statuses})" if statuses else ""
+    return f"""
+WITH a AS (SELECT audit_key, TRY_CAST(lowest_cdc AS BIGINT) AS lo, TRY_CAST(highest_cdc AS BIGINT) AS hi
+           FROM audit_ledger a WHERE entity_key = '{entity}' {status}),
+worst AS (
+  SELECT audit_key, record_identifier,
+         arg_min(error_event_action, CASE error_event_action WHEN 'Halt' THEN 1 WHEN 'Reject' THEN 2
+                                     WHEN 'Flag' THEN 3 WHEN 'Ignore' THEN 4 ELSE 5 END) AS worst
+  FROM error_event_log GROUP BY 1, 2
+)
+SELECT s.*, a.audit_key, coalesce(w.worst, 'Passed') AS row_quality_score
+FROM {table} s JOIN a ON s.{cdc} BETWEEN a.lo AND a.hi
+LEFT JOIN worst w ON w.audit_key = a.audit_key AND w.record_identifier = CAST(s.id AS VARCHAR)
+"""
+
+
+def _staged_sql(table: str, cdc: str, entity: str) -> str:
+    return f"""
+WITH scored AS ({_scored_sql(table, cdc, entity, "'Completed'")}),
+level AS (SELECT DISTINCT audit_key FROM error_event_log WHERE record_identifier = 'Not Applicable'),
+kept AS (
+  SELECT scored.*, CASE WHEN level.audit_key IS NULL THEN 'Passed' ELSE 'Flagged' END AS audit_quality_score
+  FROM scored LEFT JOIN level USING (audit_key)
+  WHERE row_quality_score <> 'Reject'
+)
+SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY id ORDER BY audit_key DESC, {cdc} DESC) = 1
+"""
+
+
+STAGE_USERS_QUALITY_SQL = _staged_sql("erp_users", "xmin", "DW_USERS_VIEW")
+STAGE_ORDERS_QUALITY_SQL = _staged_sql("erp_orders", "xmin__text__bigint", "ORDERS")
+STAGE_FISCAL_CALENDAR_QUALITY_SQL = _staged_sql("erp_fiscal_calendars", "xmin__text__bigint", "FISCAL_CALENDARS")
+STAGE_ROW_SCORE_SQL = _scored_sql("erp_orders", "xmin__text__bigint", "ORDERS", None)
+STAGE_REJECT_SQL = f"SELECT * FROM ({STAGE_ROW_SCORE_SQL}) WHERE row_quality_score <> 'Reject'"
+STAGE_AUDIT_SCORE_SQL = """
+SELECT a.audit_key,
+       CASE WHEN count(x.audit_key) > 0 THEN 'Flagged' ELSE 'Passed' END AS audit_quality_score,
+       count(x.audit_key) AS audit_level_event_count
+FROM audit_ledger a LEFT JOIN error_event_log x
+  ON x.audit_key = a.audit_key AND x.record_identifier = 'Not Applicable'
+WHERE a.entity_key = 'ORDERS' GROUP BY a.audit_key
+"""
+STAGE_APPEND_SQL = f"""
+WITH scored AS ({_scored_sql("erp_orders", "xmin__text__bigint", "ORDERS", "'Completed'")}),
+level AS (SELECT DISTINCT audit_key FROM error_event_log WHERE record_identifier = 'Not Applicable')
+SELECT scored.* EXCLUDE (audit_key, row_quality_score), scored.audit_key, row_quality_score,
+       CASE WHEN level.audit_key IS NULL THEN 'Passed' ELSE 'Flagged' END AS audit_quality_score
+FROM scored LEFT JOIN level USING (audit_key)
+WHERE row_quality_score <> 'Reject'
+"""
+STAGE_SUPERSEDE_SQL = """
+WITH a AS (SELECT audit_key, TRY_CAST(lowest_cdc AS BIGINT) AS lo, TRY_CAST(highest_cdc AS BIGINT) AS hi
+           FROM audit_ledger WHERE entity_key = 'PRODUCTS' AND audit_status = 'Completed')
+SELECT p.*, a.audit_key FROM erp_products p JOIN a ON p.xmin__text__bigint BETWEEN a.lo AND a.hi
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY a.audit_key DESC, p.xmin__text__bigint DESC) = 1
+"""
+STAGE_LATEST_BATCH_SQL = f"""
+WITH staged AS ({STAGE_USERS_QUALITY_SQL})
+SELECT id, created_at, updated_at, last_login_at, first_name, last_name, email_address, is_anonymous
+FROM staged WHERE audit_key = (SELECT max(audit_key) FROM staged)
+"""
+STAGE_SUSPENSE_SQL = """
+WITH a AS (SELECT audit_key, TRY_CAST(lowest_cdc AS BIGINT) AS lo, TRY_CAST(highest_cdc AS BIGINT) AS hi
+           FROM audit_ledger WHERE entity_key = 'ORDERS'),
+w AS (SELECT a.audit_key, o.id, max(o.xmin__text__bigint) AS xmin__text__bigint
+      FROM erp_orders o JOIN a ON o.xmin__text__bigint BETWEEN a.lo AND a.hi GROUP BY 1, 2),
+r AS (SELECT audit_key, record_identifier FROM error_event_log WHERE error_event_action = 'Reject'
+      GROUP BY 1, 2),
+s AS (SELECT audit_key, record_identifier, list_sort(list(DISTINCT screen_name)) AS failed_screens
+      FROM error_event_log GROUP BY 1, 2)
+SELECT w.audit_key, w.id, w.xmin__text__bigint, s.failed_screens
+FROM w JOIN r ON r.audit_key = w.audit_key AND r.record_identifier = CAST(w.id AS VARCHAR)
+JOIN s ON s.audit_key = w.audit_key AND s.record_identifier = CAST(w.id AS VARCHAR)
+"""
