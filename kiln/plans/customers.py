@@ -219,3 +219,87 @@ def data_dictionary(spark, data_dir, params: RunParameters = DEFAULTS):
     """The customer dimension's columns, types and slowly changing roles as a table."""
     dim = dim_customer_load(spark, data_dir)
     return dictionary_of(spark, annotated_customer(dim, params.app_version), "CUSTOMER")
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+_NEWEST_USERS = "SELECT * FROM erp_users {where} QUALIFY row_number() OVER (PARTITION BY id ORDER BY xmin DESC) = 1"
+_DIM_COLUMNS = "id, created_at, updated_at, last_login_at, first_name, last_name, email_address, is_anonymous"
+
+SCD_INITIAL_LOAD_SQL = f"""
+WITH b AS ({_NEWEST_USERS.format(where="")})
+SELECT 99999 + row_number() OVER (ORDER BY id) AS customer_key, 20260301 AS effective_date_key,
+       99991231 AS expiration_date_key, true AS current_row_indicator, {_DIM_COLUMNS}
+FROM b
+"""
+
+SCD_MERGE_SQL = f"""
+WITH b1 AS ({_NEWEST_USERS.format(where="WHERE xmin <= 1500000000")}),
+b2 AS ({_NEWEST_USERS.format(where="")}),
+d1 AS (SELECT 99999 + row_number() OVER (ORDER BY id) AS customer_key, {_DIM_COLUMNS} FROM b1),
+j AS (
+  SELECT d1.*, b2.id AS bid, b2.created_at AS b_created, b2.updated_at AS b_updated, b2.last_login_at AS b_login,
+         b2.first_name AS bf, b2.last_name AS bl, b2.email_address AS be, b2.is_anonymous AS ba,
+         (d1.first_name IS DISTINCT FROM b2.first_name OR d1.last_name IS DISTINCT FROM b2.last_name
+          OR d1.email_address IS DISTINCT FROM b2.email_address OR d1.is_anonymous IS DISTINCT FROM b2.is_anonymous)
+           AND b2.id IS NOT NULL AS changed
+  FROM d1 LEFT JOIN b2 ON d1.id = b2.id
+),
+kept AS (
+  SELECT customer_key, 20250101 AS effective_date_key,
+         CASE WHEN changed THEN 20260228 ELSE 99991231 END AS expiration_date_key,
+         NOT changed AS current_row_indicator, id, created_at,
+         coalesce(b_updated, updated_at) AS updated_at, coalesce(b_login, last_login_at) AS last_login_at,
+         first_name, last_name, email_address, is_anonymous
+  FROM j
+),
+fresh AS (
+  SELECT id, coalesce(created_at, b_created) AS created_at, coalesce(b_updated, updated_at) AS updated_at,
+         coalesce(b_login, last_login_at) AS last_login_at, bf AS first_name, bl AS last_name,
+         be AS email_address, ba AS is_anonymous
+  FROM j WHERE changed
+  UNION ALL
+  SELECT {_DIM_COLUMNS} FROM b2 WHERE id NOT IN (SELECT id FROM b1)
+)
+SELECT * FROM kept
+UNION ALL
+SELECT coalesce((SELECT max(customer_key) FROM d1), 99999) + row_number() OVER (ORDER BY id), 20260301, 99991231, true,
+       {_DIM_COLUMNS}
+FROM fresh
+"""
+SCD_TYPE2_VERSIONS_SQL = f"""
+SELECT id, effective_date_key, expiration_date_key, current_row_indicator, first_name, last_name, email_address,
+       is_anonymous
+FROM ({SCD_MERGE_SQL})
+"""
+SCD_TYPE1_OVERWRITE_SQL = f"SELECT id, effective_date_key, updated_at, last_login_at FROM ({SCD_MERGE_SQL})"
+SCD_TYPE0_INHERIT_SQL = f"SELECT id, effective_date_key, created_at FROM ({SCD_MERGE_SQL})"
+
+SURROGATE_KEYS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM erp_orders),
+early AS (SELECT DISTINCT id FROM erp_orders WHERE xmin__text__bigint <= 1500000000),
+ek AS (SELECT id, 99999 + row_number() OVER (ORDER BY id) AS order_key FROM early)
+SELECT id, order_key FROM ek
+UNION ALL
+SELECT id, coalesce((SELECT max(order_key) FROM ek), 99999) + row_number() OVER (ORDER BY id)
+FROM ids WHERE id NOT IN (SELECT id FROM early)
+"""
+
+
+def dim_customer_load_sql(latest_batch_sql: str) -> str:
+    """A first load, as of 2026-03-02, of the rows of ``latest_batch_sql``."""
+    return f"""
+SELECT 99999 + row_number() OVER (ORDER BY id) AS customer_key, 20260302 AS effective_date_key,
+       99991231 AS expiration_date_key, true AS current_row_indicator, {_DIM_COLUMNS}
+FROM ({latest_batch_sql})
+"""
+
+
+DATA_DICTIONARY_SQL = """
+SELECT 'CUSTOMER' AS table_name, column_name, data_type, scd_type, false AS additive
+FROM (VALUES ('customer_key', 'BIGINT', NULL), ('effective_date_key', 'INT', NULL), ('expiration_date_key', 'INT', NULL),
+             ('current_row_indicator', 'BOOLEAN', NULL), ('id', 'BIGINT', NULL), ('created_at', 'TIMESTAMP_NTZ', 0),
+             ('updated_at', 'TIMESTAMP_NTZ', 1), ('last_login_at', 'TIMESTAMP_NTZ', 1), ('first_name', 'STRING', 2),
+             ('last_name', 'STRING', 2), ('email_address', 'STRING', 2), ('is_anonymous', 'BOOLEAN', 2))
+     AS t(column_name, data_type, scd_type)
+"""

@@ -65,3 +65,41 @@ def profile_entity(spark, data_dir, seed: int = 42):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+_ORDER_COLUMNS = [
+    "id", "xmin__text__bigint", "user_id", "product_id", "status", "quantity", "unit_price", "order_total",
+    "currency", "channel", "ordered_at", "shipped_at", "shipping_note",
+]
+
+
+def _profile_column_sql(c: str, numeric: bool) -> str:
+    base = (f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+            f"count(DISTINCT CAST({c} AS VARCHAR)) AS distinct_count")
+    if not numeric:
+        return base + (", NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value, NULL::DOUBLE AS mean, "
+                       "NULL::DOUBLE AS stddev, NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS q3, "
+                       "NULL::BIGINT AS zero_count, NULL::BIGINT AS outlier_count FROM erp_orders")
+    x = f"CAST({c} AS DOUBLE)"
+    return f"""{base}, min({x}), max({x}), avg({x}), stddev_samp({x}),
+       quantile_cont({x}, 0.25), quantile_cont({x}, 0.5), quantile_cont({x}, 0.75),
+       count(*) FILTER (WHERE {c} = 0),
+       (SELECT count(*) FROM erp_orders o, (SELECT quantile_cont({x}, 0.25) AS a, quantile_cont({x}, 0.75) AS b
+                                            FROM erp_orders) q
+        WHERE CAST(o.{c} AS DOUBLE) < q.a - 1.5 * (q.b - q.a) OR CAST(o.{c} AS DOUBLE) > q.b + 1.5 * (q.b - q.a))
+FROM erp_orders"""
+
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(_profile_column_sql(c, c in ORDER_NUMERIC) for c in _ORDER_COLUMNS)
+
+PROFILE_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+  SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS row_count,
+         count(*) / (SELECT count(*) FROM erp_orders) AS share,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, CAST({c} AS VARCHAR) COLLATE "C" ASC) AS INTEGER) AS rank
+  FROM erp_orders WHERE {c} IS NOT NULL GROUP BY CAST({c} AS VARCHAR)
+) WHERE rank <= 5"""
+    for c in ("status", "currency", "channel", "user_id")
+)
