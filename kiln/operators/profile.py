@@ -172,7 +172,7 @@ def profile_columns_approx(df: DataFrame, numeric: Sequence[str] | None = None,
     numeric = list(numeric_columns(df) if numeric is None else numeric)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"__null{i}"), F.approx_count_distinct(F.col(c), rsd).alias(f"__nd{i}")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"__null{i}")]
     for c in numeric:
         x = F.col(c).cast("double")
         aggs += [
@@ -182,6 +182,12 @@ def profile_columns_approx(df: DataFrame, numeric: Sequence[str] | None = None,
         ]
     wide = df.agg(*aggs)
     num = set(numeric)
+    # One sketch per column after an unpivot: a single aggregate holding one
+    # fine-grained sketch per column has too wide a buffer to run fast.
+    long_text = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+    ])).alias("__v")).select("__v.*")
+    distinct = long_text.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("long").alias("distinct_count"))
 
     def field(c, suffix, typ="double"):
         return F.col(f"{c}__{suffix}") if c in num else F.lit(None).cast(typ)
@@ -191,7 +197,6 @@ def profile_columns_approx(df: DataFrame, numeric: Sequence[str] | None = None,
             F.lit(c).alias("column_name"),
             F.col("__rows").cast("long").alias("row_count"),
             F.col(f"__null{i}").cast("long").alias("null_count"),
-            F.col(f"__nd{i}").cast("long").alias("distinct_count"),
             field(c, "min").alias("min_value"), field(c, "max").alias("max_value"),
             field(c, "mean").alias("mean"), field(c, "sd").alias("stddev"),
             (F.col(f"{c}__q")[0] if c in num else F.lit(None).cast("double")).alias("q1"),
@@ -201,6 +206,11 @@ def profile_columns_approx(df: DataFrame, numeric: Sequence[str] | None = None,
         )
         for i, c in enumerate(cols)
     ])))
+    rows = rows.join(F.broadcast(distinct), "column_name", "left").select(
+        "column_name", "row_count", "null_count",
+        F.coalesce(F.col("distinct_count"), F.lit(0).cast("long")).alias("distinct_count"),
+        "min_value", "max_value", "mean", "stddev", "q1", "median", "q3", "zero_count",
+    )
     if not numeric:
         return rows.withColumn("outlier_count", F.lit(None).cast("long"))
     # Second scan: outliers against the sketched quartiles (a few numbers, broadcast).
