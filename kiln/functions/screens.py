@@ -203,15 +203,22 @@ def matches_pattern(column: str, regex: str, action: str | None = None, audit_le
 
 # -- audit-level screens -------------------------------------------------------
 
-def custom_aggregate(column: str, screen_name: str, violations: Callable[[DataFrame], DataFrame], on: Sequence[str], action: str | None = None) -> Screen:
+def custom_aggregate(
+    column: str, screen_name: str, violations: Callable[[DataFrame], DataFrame] | str,
+    on: Sequence[str] = (), action: str | None = None,
+) -> Screen:
     """One audit-level event when any window row belongs to a violating group.
 
     ``violations`` maps the whole table to the key values (columns ``on``)
     of groups that break the rule, e.g. fiscal years whose holiday codes do
     not sum to 55.  It is an aggregate, so it is small and joins as a
-    semi-join.
+    semi-join.  It may also be a SQL predicate over the window's rows, which
+    can hold subqueries over registered tables
+    (``fiscal_year IN (SELECT ... GROUP BY ... HAVING ...)``).
     """
     def rule(window: DataFrame, full: DataFrame) -> DataFrame:
+        if isinstance(violations, str):
+            return window.where(F.expr(violations)).select("audit_key").distinct()
         bad = violations(full).select(*on).distinct()
         return window.join(bad, list(on), "left_semi").select("audit_key").distinct()
     return Screen(column, screen_name, audit_rule=rule, action=action, audit_level=True, aggregate_subject=True)

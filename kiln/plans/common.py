@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -67,3 +69,17 @@ def full_refresh_window(df: DataFrame, source: Source, audit_key: int = FULL_REF
 def entity_window(folder: ErpFolder, source: Source, audits: DataFrame) -> DataFrame:
     """Rows of ``source`` tagged with the audit (of ``audits``) whose window holds them."""
     return A.tag_windows(folder.raw(source), source.cdc, audits)
+
+
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps from separate driver threads and return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    steps that write different tables overlap instead of queueing; an error
+    in any step is raised here.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

@@ -15,7 +15,7 @@ from kiln.operators import staging as Q
 from kiln.operators.checks import check_primary_key
 from kiln.operators.keys import issue_keys, keep_or_issue
 from kiln.operators.metadata import annotate_dimension, data_dictionary as dictionary_of
-from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters
+from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, run_concurrently
 from kiln.plans.staging import scored_windows, stage_orders_quality, stage_users_quality
 from kiln.sources.entities import ORDERS, USERS
 from kiln.sources.warehouse import Warehouse
@@ -85,10 +85,13 @@ def scd_type0_inherit(spark, data_dir):
     return merged_example(spark, data_dir).select("id", "effective_date_key", "created_at")
 
 
-def dim_customer_load(spark, data_dir, as_of: date = date(2026, 3, 2)):
-    """The customer model: the newest staged user audit loaded into a new dimension."""
+def dim_customer_load(spark, data_dir, as_of: date = date(2026, 3, 2), transform=None):
+    """The customer model: the newest staged user audit, passed through
+    ``transform`` (identity by default), loaded into the dimension."""
     staged = stage_users_quality(spark, data_dir)
-    batch = Q.latest_batch(staged, CUSTOMER_BATCH).transform(lambda df: df)
+    batch = Q.latest_batch(staged, CUSTOMER_BATCH)
+    if transform is not None:
+        batch = batch.transform(transform)
     wh = Warehouse.fresh(spark, "dim_customer_load")
     existing = wh.read_snapshot("dim_customer")
     return write_dimension(wh, D.scd_merge(existing, batch, CUSTOMER, as_of))
@@ -157,13 +160,21 @@ def dim_customer_as_of(spark, data_dir, day_key: int = 20240601):
 
 
 def orders_fact_load(spark, data_dir):
-    """Order facts keyed to the customer version valid on the order date, written by date."""
-    orders = stage_orders_quality(spark, data_dir).select(
+    """Order facts keyed to the customer version valid on the order date, written by date.
+
+    Staging the orders and replaying the customer history write different
+    tables, so they run side by side.  The result returned is the join of
+    those two stored snapshots, the same rows as the fact table written.
+    """
+    staged_orders, customers = run_concurrently(
+        lambda: stage_orders_quality(spark, data_dir), lambda: dim_customer_history_replay(spark, data_dir)
+    )
+    orders = staged_orders.select(
         "id", "user_id", "status", "quantity", "order_total", "row_quality_score",
         date_key("ordered_at").alias("order_date_key"),
         F.coalesce(date_key("shipped_at"), F.lit(NO_DATE_KEY)).alias("ship_date_key"),
     )
-    dim = dim_customer_history_replay(spark, data_dir).select(
+    dim = customers.select(
         F.col("id").alias("__cid"), "customer_key", "effective_date_key", "expiration_date_key"
     )
     within = (F.col("order_date_key") >= F.col("effective_date_key")) & (F.col("order_date_key") <= F.col("expiration_date_key"))
@@ -173,10 +184,7 @@ def orders_fact_load(spark, data_dir):
     )
     wh = Warehouse.fresh(spark, "orders_fact_load")
     wh.write_snapshot("fact_orders", fact.repartition("order_date_key"), partition_by=["order_date_key"])
-    return wh.read_snapshot("fact_orders").select(
-        "id", "customer_key", F.col("order_date_key").cast("int"), "ship_date_key", "status", "quantity", "order_total",
-        "row_quality_score",
-    )
+    return fact
 
 
 def surrogate_keys(spark, data_dir):

@@ -21,7 +21,7 @@ from kiln.operators.events import events_to_append, raise_on_halt
 from kiln.operators.screening import EVENT_COLUMNS, screen_events
 from kiln.plans import suites
 from kiln.plans.audits import close_audits, open_incremental_audits
-from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters
+from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, run_concurrently
 from kiln.plans.customers import CUSTOMER, CUSTOMER_BATCH, write_dimension
 from kiln.plans.staging import stage_completed
 from kiln.sources.entities import ERP_SOURCES, FISCAL_CALENDARS, ORDERS, PRODUCTS, USERS, Source
@@ -68,11 +68,12 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, folder: ErpFolder, params
         raise_on_halt(events, keys)
 
     ledger = wh.read_snapshot("audit_ledger", AUDIT)
-    staged_users = None
-    for src in (FISCAL_CALENDARS, PRODUCTS, USERS, ORDERS):
-        staged = stage_completed(spark, wh, folder, src, ledger, events)
-        if src is USERS:
-            staged_users = staged
+    # Each entity stages into its own tables, so the four run side by side.
+    entities = (FISCAL_CALENDARS, PRODUCTS, USERS, ORDERS)
+    staged = run_concurrently(*[
+        (lambda src=src: stage_completed(spark, wh, folder, src, ledger, events)) for src in entities
+    ])
+    staged_users = staged[entities.index(USERS)]
 
     batch = Q.latest_batch(staged_users, CUSTOMER_BATCH)
     dim = wh.read_snapshot("dim_customer")

@@ -143,3 +143,15 @@ def test_window_of_one_audit_pushes_the_range_to_the_scan(spark, tmp_path):
     spark.range(1000).selectExpr("id", "id AS cdc").write.parquet(path)
     plan = A.cdc_slice(spark.read.parquet(path), "cdc", 10, 20, 1)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(cdc,10)" in plan and "LessThanOrEqual(cdc,20)" in plan
+
+
+def test_aggregate_screen_from_sql_text(spark):
+    full = spark.createDataFrame([(1, 1, 2020, 30), (2, 2, 2020, 25), (3, 3, 2021, 50)], "id bigint, cdc bigint, fiscal_year int, hol_ind int")
+    full.createOrReplaceTempView("calendar_rows_for_test")
+    sql = ("fiscal_year IN (SELECT fiscal_year FROM calendar_rows_for_test GROUP BY fiscal_year "
+           "HAVING sum(hol_ind) <> 55)")
+    window = A.cdc_slice(full, "cdc", 3, 3, 4)
+    ev = screen_events(window, [S.custom_aggregate("hol_ind", "holiday_sum", sql)], SRC, full=full).collect()
+    assert [(r["audit_key"], r["error_subject"], r["record_identifier"]) for r in ev] == [(4, "HOL_IND - aggregate", "Not Applicable")]
+    window_ok = A.cdc_slice(full, "cdc", 1, 2, 5)
+    assert screen_events(window_ok, [S.custom_aggregate("hol_ind", "holiday_sum", sql)], SRC, full=full).count() == 0
