@@ -24,6 +24,10 @@ LEDGER_KEYS = ("database_key", "schema_key", "entity_key", "entity_type")
 
 # Largest number of range buckets a window-tagging join spreads the audits over.
 TAG_BUCKETS = 4096
+# Up to this many windows are pushed to the scan as separate ranges.
+PUSHED_RANGES = 32
+# Up to this many audit keys are applied as a literal IN list (partition pruning).
+LITERAL_KEYS = 1000
 
 
 def bound(text: str, cdc_type: str = "bigint"):
@@ -160,21 +164,44 @@ def tag_windows(df: DataFrame, cdc: str, audits: DataFrame) -> DataFrame:
         F.col("lowest_cdc").cast("string").try_cast("long").alias("__lo"),
         F.col("highest_cdc").cast("string").try_cast("long").alias("__hi"),
     ).where(F.col("__lo").isNotNull() & F.col("__hi").isNotNull() & (F.col("__lo") <= F.col("__hi")))
-    stats = a.agg(F.min("__lo"), F.max("__hi"), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
-    if not n:
+    c = F.col(cdc)
+    few = a.select("__lo", "__hi").limit(PUSHED_RANGES + 1).collect()
+    if not few:
         return df.withColumn("audit_key", F.lit(None).cast("long")).limit(0)
+    if len(few) <= PUSHED_RANGES:
+        # A few windows (a daily load's audits): push each range to the scan,
+        # so row groups outside every window are skipped.
+        lo, hi = min(r[0] for r in few), max(r[1] for r in few)
+        pushed = None
+        for r in few:
+            one = c.between(F.lit(r[0]), F.lit(r[1]))
+            pushed = one if pushed is None else pushed | one
+    else:
+        stats = a.agg(F.min("__lo"), F.max("__hi")).first()
+        lo, hi = stats[0], stats[1]
+        pushed = c.between(F.lit(lo), F.lit(hi))
     width = max(1, -(-(hi - lo + 1) // TAG_BUCKETS))
     listed = a.select(
         "__audit_key", "__lo", "__hi",
         F.explode(F.sequence(F.floor(F.col("__lo") / width), F.floor(F.col("__hi") / width))).alias("__b"),
     )
-    c = F.col(cdc)
-    rows = df.where(c.between(F.lit(lo), F.lit(hi))).withColumn("__b", F.floor(c / width))
+    rows = df.where(pushed).withColumn("__b", F.floor(c / width))
     joined = rows.join(F.broadcast(listed), "__b").where(c.between(F.col("__lo"), F.col("__hi")))
     return joined.drop("__b", "__lo", "__hi").withColumnRenamed("__audit_key", "audit_key")
 
 
+def of_audits(df: DataFrame, audits: DataFrame) -> DataFrame:
+    """Rows of ``df`` (e.g. error events) belonging to the audits listed in ``audits``.
+
+    A few keys become a literal ``IN`` list, which prunes a table partitioned
+    by ``audit_key`` down to those folders; many keys fall back to a semi-join.
+    """
+    keys = audits.select("audit_key").distinct().limit(LITERAL_KEYS + 1).collect()
+    if len(keys) <= LITERAL_KEYS:
+        return df.where(F.col("audit_key").isin([r[0] for r in keys]))
+    return df.join(audits.select("audit_key").distinct(), "audit_key", "left_semi")
+
+
 def audits_of(ledger: DataFrame, entity_key: str, statuses: Iterable[str] | None = None) -> DataFrame:
     """Ledger rows of one entity, optionally of the given statuses."""
     out = ledger.where(F.col("entity_key") == entity_key)

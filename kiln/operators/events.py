@@ -26,9 +26,14 @@ def key_events(events: DataFrame, after: int | None) -> DataFrame:
     return keyed.select("error_event_key", *EVENT_COLUMNS)
 
 
-def events_to_append(log: DataFrame, found: DataFrame) -> DataFrame:
-    """The keyed rows to append to ``log`` for the events ``found``."""
-    return key_events(new_events(log, found), max_key(log, "error_event_key"))
+def events_to_append(log: DataFrame, found: DataFrame, audit_keys: list[int] | None = None) -> DataFrame:
+    """The keyed rows to append to ``log`` for the events ``found``.
+
+    With ``audit_keys`` (the audits ``found`` belongs to), only those audits'
+    partitions of the log are read to drop events already logged.
+    """
+    logged = log if audit_keys is None else log.where(F.col("audit_key").isin(list(audit_keys)))
+    return key_events(new_events(logged, found), max_key(log, "error_event_key"))
 
 
 def audit_level_events(events: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def tagged_records(folder: ErpFolder, audits: DataFrame) -> DataFrame:
 
 def open_audit_metrics(folder: ErpFolder, ledger: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     open_ = ledger.where(F.col("audit_status") == A.IN_PROCESS)
-    return A.audit_metrics(open_, tagged_records(folder, open_), events, as_of)
+    return A.audit_metrics(open_, tagged_records(folder, open_), A.of_audits(events, open_), as_of)
 
 
 def audit_metrics(spark: SparkSession, data_dir: str, params: RunParameters = DEFAULTS) -> DataFrame:

@@ -58,7 +58,8 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, folder: ErpFolder, params
         for f in found[1:]:
             allfound = allfound.unionByName(f)
         log = wh.read_partitions("error_event_log", ERROR_EVENT)
-        wh.write_partitions("error_event_log", events_to_append(log, allfound))
+        keys = [r["audit_key"] for r in opened]
+        wh.write_partitions("error_event_log", events_to_append(log, allfound, keys))
 
     close_audits(wh, folder, params)
 

@@ -17,7 +17,7 @@ from kiln.operators import audit as A
 from kiln.operators.events import counts_by_screen, events_to_append, halt_gate as halt_gate_op
 from kiln.operators.screening import EVENT_COLUMNS, screen_events
 from kiln.plans import suites
-from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, full_refresh_window
+from kiln.plans.common import DEFAULTS, FULL_REFRESH_AUDIT_KEY, ErpFolder, RunParameters, full_refresh_window
 from kiln.sources.entities import FISCAL_CALENDARS, ORDERS, PRODUCTS, USERS, Source
 from kiln.sources.schemas import ERROR_EVENT
 from kiln.sources.warehouse import Warehouse
@@ -152,7 +152,7 @@ def log_suite_events(spark: SparkSession, data_dir: str, job: str, found: DataFr
     wh = Warehouse.fresh(spark, job, seed_dir=data_dir)
     log = wh.read_partitions("error_event_log", ERROR_EVENT)
     found = found.cache()
-    wh.write_partitions("error_event_log", events_to_append(log, found))
+    wh.write_partitions("error_event_log", events_to_append(log, found, [FULL_REFRESH_AUDIT_KEY]))
     keys = found.select("audit_key").distinct()
     logged = wh.read_partitions("error_event_log", ERROR_EVENT).join(keys, "audit_key", "left_semi")
     found.unpersist()
@@ -199,9 +199,9 @@ def error_event_log_append(spark, data_dir, params: RunParameters = DEFAULTS):
     found = screen_whole_table(spark, data_dir, USERS, suites.users_screens(params.history_start, params.screen_as_of))
     wh = Warehouse.fresh(spark, "error_event_log_append", seed_dir=data_dir)
     log = wh.read_partitions("error_event_log", ERROR_EVENT)
-    wh.write_partitions("error_event_log", events_to_append(log, found))
+    wh.write_partitions("error_event_log", events_to_append(log, found, [FULL_REFRESH_AUDIT_KEY]))
     # Appending the same audit's events again adds nothing.
-    again = events_to_append(wh.read_partitions("error_event_log", ERROR_EVENT), found)
+    again = events_to_append(wh.read_partitions("error_event_log", ERROR_EVENT), found, [FULL_REFRESH_AUDIT_KEY])
     if again.limit(1).count():
         wh.write_partitions("error_event_log", again)
     return wh.read_partitions("error_event_log", ERROR_EVENT)

@@ -17,14 +17,13 @@ STAGED_AUDITS = "staged_audits"
 def scored_windows(folder: ErpFolder, source: Source, audits: DataFrame, events: DataFrame) -> DataFrame:
     """Rows of the audits' windows with ``audit_key`` and ``row_quality_score``."""
     tagged = A.tag_windows(folder.raw(source), source.cdc, audits)
-    mine = events.join(audits.select("audit_key"), "audit_key", "left_semi")
-    return Q.score_rows(tagged, mine, source.record_id)
+    return Q.score_rows(tagged, A.of_audits(events, audits), source.record_id)
 
 
 def staged_batches(folder: ErpFolder, source: Source, audits: DataFrame, events: DataFrame) -> DataFrame:
     """Batches of the given audits: scored, rejected rows dropped, audit score added."""
     scored = scored_windows(folder, source, audits, events)
-    return Q.with_audit_score(Q.reject(scored), events.join(audits.select("audit_key"), "audit_key", "left_semi"), audits)
+    return Q.with_audit_score(Q.reject(scored), A.of_audits(events, audits), audits)
 
 
 def stage_completed(
