@@ -341,3 +341,31 @@ def audit_reconciliation(audits: DataFrame, records: DataFrame, events: DataFram
             *[_zero_if_null(c) for c in ("window_rows", "window_ids", "rejected_ids", "event_ids", "orphan_events")],
         )
     )
+
+
+def window_continuity(ledger: DataFrame, cdc_type: str = "bigint") -> DataFrame:
+    """Consecutive audits of an entity whose windows leave a gap or overlap.
+
+    Windows of one entity should tile the CDC axis: each starts one above
+    the previous one's end.  One row per break: the entity, both audits,
+    the previous end, the next start and ``gap`` (start minus end minus one;
+    negative for an overlap).  The ledger holds one row per audit run, so the
+    per-entity window runs over small partitions.
+    """
+    a = ledger.select(
+        "entity_key", "audit_key",
+        bound("lowest_cdc", cdc_type).alias("lo"), bound("highest_cdc", cdc_type).alias("hi"),
+    ).where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
+    order = Window.partitionBy("entity_key").orderBy("lo", "audit_key")
+    paired = a.select(
+        "entity_key",
+        F.lag("audit_key").over(order).alias("previous_audit_key"),
+        F.col("audit_key").alias("next_audit_key"),
+        F.lag("hi").over(order).alias("previous_highest_cdc"),
+        F.col("lo").alias("next_lowest_cdc"),
+    ).where(F.col("previous_audit_key").isNotNull())
+    gap = F.col("next_lowest_cdc") - F.col("previous_highest_cdc") - 1
+    return paired.where(gap != 0).select(
+        "entity_key", "previous_audit_key", "next_audit_key", "previous_highest_cdc", "next_lowest_cdc",
+        gap.cast("long").alias("gap"),
+    )

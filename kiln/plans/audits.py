@@ -197,6 +197,11 @@ def late_rows_below_high_water(spark: SparkSession, data_dir: str, landed_after:
 
 
 
+def audit_window_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks in the tiling of each entity's audit windows: gaps and overlaps."""
+    return A.window_continuity(ErpFolder(spark, data_dir).ledger())
+
+
 # -- reference SQL (DuckDB) for the tests -----------------------------------
 
 # Every source's CDC values under its entity key.
@@ -332,3 +337,13 @@ SELECT id, xmin__text__bigint, ordered_at, status FROM erp_orders
 WHERE ordered_at >= TIMESTAMP '2026-03-02 00:00:00'
   AND xmin__text__bigint <= (SELECT max(TRY_CAST(highest_cdc AS BIGINT)) FROM audit_ledger WHERE entity_key = 'ORDERS')
 """
+
+AUDIT_WINDOW_CONTINUITY_SQL = """
+WITH a AS (SELECT entity_key, audit_key, TRY_CAST(lowest_cdc AS BIGINT) AS lo, TRY_CAST(highest_cdc AS BIGINT) AS hi
+           FROM audit_ledger WHERE TRY_CAST(lowest_cdc AS BIGINT) IS NOT NULL AND TRY_CAST(highest_cdc AS BIGINT) IS NOT NULL),
+p AS (SELECT entity_key, lag(audit_key) OVER w AS previous_audit_key, audit_key AS next_audit_key,
+             lag(hi) OVER w AS previous_highest_cdc, lo AS next_lowest_cdc
+      FROM a WINDOW w AS (PARTITION BY entity_key ORDER BY lo, audit_key))
+SELECT *, next_lowest_cdc - previous_highest_cdc - 1 AS gap FROM p
+WHERE previous_audit_key IS NOT NULL AND next_lowest_cdc - previous_highest_cdc - 1 <> 0
+"""

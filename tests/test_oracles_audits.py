@@ -22,6 +22,7 @@ CASES = {
     "audit_close": (audits.audit_close, audits.AUDIT_CLOSE_SQL),
     "audit_reconciliation": (audits.audit_reconciliation, audits.AUDIT_RECONCILIATION_SQL),
     "late_rows_below_high_water": (audits.late_rows_below_high_water, audits.LATE_ROWS_BELOW_HIGH_WATER_SQL),
+    "audit_window_continuity": (audits.audit_window_continuity, audits.AUDIT_WINDOW_CONTINUITY_SQL),
 }
 
 
