@@ -18,7 +18,7 @@ from kiln.functions.columns import NO_DATE_KEY, OPEN_DATE_KEY, date_key
 from kiln.operators.scd import newest_per_record
 
 # Holiday codes of the calendar and the dimension's labels for them (the
-# fifth is spelled this way in the published dimension).
+# fifth keeps the established spelling of this dimension's values).
 HOLIDAY_LABELS = {
     1: "New Years Day",
     2: "Good Friday",
