@@ -19,7 +19,7 @@ from kiln.operators import scd as D
 from kiln.operators import staging as Q
 from kiln.operators.events import events_to_append, raise_on_halt
 from kiln.operators.screening import EVENT_COLUMNS, screen_events
-from kiln.plans import suites
+from kiln.plans import audits, screening, suites
 from kiln.plans.audits import close_audits, open_incremental_audits
 from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, run_concurrently
 from kiln.plans.customers import CUSTOMER, CUSTOMER_BATCH, write_dimension
@@ -119,3 +119,41 @@ def daily_load_run(spark: SparkSession, data_dir: str, params: RunParameters = D
     wh = Warehouse.fresh(spark, "daily_load_run", seed_dir=data_dir)
     opened = run_daily_load(spark, wh, folder, params)
     return load_summary(spark, wh, folder, opened)
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+def _daily_load_sql() -> str:
+    def in_window(suite_sql: str, cdc: str, entity: str) -> str:
+        mark = f"(SELECT max(TRY_CAST(highest_cdc AS BIGINT)) FROM audit_ledger WHERE entity_key = '{entity}')"
+        return suite_sql.replace(f"WHERE {cdc} IS NOT NULL AND", f"WHERE {cdc} > coalesce({mark}, -9223372036854775808) AND")
+
+    users = in_window(screening.SCREEN_USERS_SUITE_SQL, "xmin", "DW_USERS_VIEW")
+    orders = in_window(screening.SCREEN_ORDERS_SUITE_SQL, "xmin__text__bigint", "ORDERS")
+    products = in_window(screening.SCREEN_PRODUCTS_SUITE_SQL, "xmin__text__bigint", "PRODUCTS")
+    return f"""
+WITH w AS ({audits.CDC_WINDOW_INCREMENTAL_SQL}),
+ev AS (
+  SELECT 'DW_USERS_VIEW' AS entity_key, * FROM ({users})
+  UNION ALL SELECT 'ORDERS', * FROM ({orders})
+  UNION ALL SELECT 'PRODUCTS', * FROM ({products})
+),
+marks AS ({audits._MARKS_SQL}),
+rows AS (
+  SELECT e AS entity_key, id, c FROM ({audits._SOURCE_CDC_SQL}) s LEFT JOIN marks m ON m.entity_key = s.e
+  WHERE c IS NOT NULL AND (m.mark IS NULL OR c > m.mark)
+),
+staged AS (
+  SELECT entity_key, count(DISTINCT id) AS n FROM rows r
+  WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.entity_key = r.entity_key AND ev.record_identifier = CAST(r.id AS VARCHAR)
+                    AND ev.error_event_action = 'Reject')
+  GROUP BY 1
+)
+SELECT w.entity_key, w.lowest_cdc, w.highest_cdc, w.new_row_count AS gross_record_count,
+       (SELECT count(*) FROM ev WHERE ev.entity_key = w.entity_key) AS error_event_count,
+       coalesce(staged.n, 0) AS staged_rows
+FROM w LEFT JOIN staged USING (entity_key)
+"""
+
+
+DAILY_LOAD_RUN_SQL = _daily_load_sql()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators.screening import EVENT_COLUMNS
@@ -85,3 +86,9 @@ QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY u.xmin DESC) = 1
 def test_stream_users_load_single_batch(spark):
     folder = scale_dir("sf0.001")
     assert_same_rows(stream_users.stream_users_load(spark, folder), duck(folder), STREAM_USERS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_load_summary_matches_sql(spark, scale):
+    folder = scale_dir(scale)
+    assert_same_rows(daily_load.daily_load_run(spark, folder), duck(folder), daily_load.DAILY_LOAD_RUN_SQL)
