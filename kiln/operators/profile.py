@@ -230,7 +230,7 @@ def profile_columns_approx(df: DataFrame, numeric: Sequence[str] | None = None,
     ).orderBy(order)
 
 
-def top_values(counts: DataFrame, k: int, total_rows: Column | None = None, shards: int = 64) -> DataFrame:
+def top_values(counts: DataFrame, k: int, shards: int = 1024) -> DataFrame:
     """The ``k`` most frequent non-null values per column, ties by value ascending.
 
     First level: top ``k`` within each (column, hash shard) group; second
@@ -338,6 +338,17 @@ def sample_capped(df: DataFrame, seed: int, fraction: float = 0.9, cap: int = 10
     seed return the same rows.
     """
     k = row_identity(df) if key is None else list(key)
-    u = _uniform(seed, k)
     cols = df.columns
-    return df.withColumn("__u", u).where(F.col("__u") < F.lit(fraction)).orderBy("__u").limit(cap).select(*cols)
+    hashed = df.withColumn("__u", _uniform(seed, k))
+    kept = hashed.where(F.col("__u") < F.lit(fraction))
+    n = df.count()
+    if fraction * n > 2 * cap:
+        # The rows with the cap smallest hashes all lie below a threshold that
+        # lets through about 1.5 * cap rows; checking that at least cap got
+        # through keeps the answer exact, and the final top-cap then merges
+        # a bounded number of rows instead of cap rows from every task.
+        threshold = min(fraction, 1.5 * cap / n)
+        narrowed = hashed.where(F.col("__u") < F.lit(threshold))
+        if narrowed.count() >= cap:
+            kept = narrowed
+    return kept.orderBy("__u").limit(cap).select(*cols)

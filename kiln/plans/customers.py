@@ -133,17 +133,24 @@ def replay_history(spark: SparkSession, wh: Warehouse, folder: ErpFolder, ledger
     """
     applied = wh.read_snapshot("dim_customer_applied", "audit_key bigint")
     dim = wh.read_snapshot("dim_customer")
-    batches = replay_batches(folder, ledger, events, applied).cache()
-    loads = batches.select("audit_key").distinct()
-    if batches.limit(1).count() == 0:
-        batches.unpersist()
+    # Every pending audit counts as applied once processed, even one whose
+    # window left no surviving row; otherwise it would look pending for ever.
+    pending = A.audits_of(ledger, USERS.entity_key, [A.COMPLETED]).select("audit_key")
+    if applied is not None:
+        pending = pending.join(applied, "audit_key", "left_anti")
+    pending = pending.cache()
+    if pending.limit(1).count() == 0:
+        pending.unpersist()
         return dim
-    D.check_as_of(dim, batches)
-    out = D.scd_apply(dim, batches.drop("audit_key"), CUSTOMER)
-    result = write_dimension(wh, out)
-    done = loads if applied is None else applied.unionByName(loads)
+    batches = replay_batches(folder, ledger, events, applied).cache()
+    result = dim
+    if batches.limit(1).count():
+        D.check_as_of(dim, batches)
+        result = write_dimension(wh, D.scd_apply(dim, batches.drop("audit_key"), CUSTOMER))
+    done = pending if applied is None else applied.unionByName(pending)
     wh.write_snapshot("dim_customer_applied", done.distinct())
     batches.unpersist()
+    pending.unpersist()
     return result
 
 

@@ -98,6 +98,10 @@ def test_capped_sample(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     capped = P.sample_capped(orders, seed=3, cap=100)
     assert capped.count() == 100
+    # Brute force: the 100 smallest hashes among the rows kept at 90%.
+    hashed = orders.withColumn("__u", P._uniform(3, P.row_identity(orders)))
+    brute = hashed.where(F.col("__u") < 0.9).orderBy("__u").limit(100).drop("__u")
+    assert sorted(map(tuple, capped.collect())) == sorted(map(tuple, brute.collect()))
 
 
 def test_exact_quartiles_interpolate(spark):
@@ -106,4 +110,3 @@ def test_exact_quartiles_interpolate(spark):
     prof = {r["column_name"]: r for r in P.profile_columns(df).collect()}["x"]
     assert prof["q1"] == 2.5 and prof["median"] == 5.0 and prof["q3"] == 7.5
     assert prof["distinct_count"] == 10 and prof["outlier_count"] == 0
-    assert F is not None
