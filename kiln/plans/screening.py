@@ -178,20 +178,9 @@ def screen_products_suite(spark, data_dir):
 
 
 def screen_fiscal_calendar_suite(spark, data_dir):
-    """The 39 calendar screens over the newest open calendar audit's window.
-
-    With no open calendar audit the whole table is screened as one audit.
-    """
-    folder = ErpFolder(spark, data_dir)
-    full = folder.raw(FISCAL_CALENDARS)
-    current = A.audit_current(folder.ledger()).where(F.col("entity_key") == FISCAL_CALENDARS.entity_key).first()
-    if current is None:
-        window = full_refresh_window(full, FISCAL_CALENDARS)
-    else:
-        window = A.cdc_slice(
-            full, FISCAL_CALENDARS.cdc, int(current["lowest_cdc"]), int(current["highest_cdc"]), current["audit_key"]
-        )
-    return screen_events(window, suites.fiscal_calendar_screens(), FISCAL_CALENDARS, full=full)
+    """The 39 calendar screens over the whole calendar as one audit, logged."""
+    found = screen_whole_table(spark, data_dir, FISCAL_CALENDARS, suites.fiscal_calendar_screens())
+    return log_suite_events(spark, data_dir, "screen_fiscal_calendar_suite", found)
 
 
 def error_event_log_append(spark, data_dir, params: RunParameters = DEFAULTS):
