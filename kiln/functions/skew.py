@@ -18,6 +18,23 @@ from pyspark.sql import functions as F
 _SALT = "__salt"
 _HOT = "__hot"
 
+# Most rows a side may have to be broadcast after its size was checked.
+BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counted, stopping past the limit)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``.
+
+    Beyond the limit it is returned as is, and the join shuffles both sides
+    (adaptive execution then splits skewed partitions).
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = 0.001, min_rows: int = 10000) -> DataFrame:
     """Keys holding at least ``hot_share`` of the rows (and ``min_rows``).
@@ -41,13 +58,20 @@ def salted_join(
     row_hash: Sequence[str] | None = None,
     hot_share: float = 0.001,
     min_rows: int = 10000,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small_key`` (and ``condition``).
 
-    ``row_hash`` names the ``big`` columns hashed to pick a row's salt
-    (all columns by default); the salt is a pure function of the row, so a
-    recomputed task puts every row where it was before.
+    A ``small`` side within the broadcast limit is broadcast and no key
+    matters.  Otherwise ``row_hash`` names the ``big`` columns hashed to pick
+    a row's salt (all columns by default); the salt is a pure function of the
+    row, so a recomputed task puts every row where it was before.
     """
+    if how in ("left", "inner") and fits_broadcast(small, broadcast_rows):
+        cond = big[big_key] == small[small_key]
+        if condition is not None:
+            cond = cond & condition
+        return big.join(F.broadcast(small), cond, how)
     hot = F.broadcast(hot_keys(big, big_key, hot_share, min_rows).withColumn(_HOT, F.lit(True)))
     cols = list(row_hash) if row_hash else big.columns
     b = big.join(hot, big_key, "left").withColumn(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.columns import DEFAULT_ACTION, NOT_APPLICABLE, id_text
 from kiln.functions.screens import Screen
+from kiln.functions.skew import broadcast_if_small
 from kiln.sources.entities import Source
 
 EVENT_COLUMNS = ["audit_key", "screen_name", "error_subject", "record_identifier", "error_event_action"]
@@ -59,7 +60,7 @@ def screen_events(
     for i, s in enumerate(screens):
         if s.unique:
             flag = f"__dup{i}"
-            dups = _duplicated_values(full, s.column, flag)
+            dups = broadcast_if_small(_duplicated_values(full, s.column, flag))
             augmented = augmented.join(dups, augmented[s.column] == dups[flag + "_v"], "left").drop(flag + "_v")
             flags[i] = flag
 

@@ -155,3 +155,24 @@ def test_aggregate_screen_from_sql_text(spark):
     assert [(r["audit_key"], r["error_subject"], r["record_identifier"]) for r in ev] == [(4, "HOL_IND - aggregate", "Not Applicable")]
     window_ok = A.cdc_slice(full, "cdc", 1, 2, 5)
     assert screen_events(window_ok, [S.custom_aggregate("hol_ind", "holiday_sum", sql)], SRC, full=full).count() == 0
+
+
+def test_salted_join_equals_plain_join_on_a_hot_key(spark):
+    from kiln.functions.skew import hot_keys, salted_join
+
+    # Made-up orders: user 7 holds a third of them; users have dated versions.
+    orders = spark.createDataFrame(
+        [(i, 7 if i % 3 == 0 else i % 50, 20240100 + i % 28) for i in range(3000)], "id bigint, user_id bigint, day int"
+    )
+    versions = spark.createDataFrame(
+        [(u, 1000 + u * 2 + v, 20240101 + v * 14, 20240114 + v * 14) for u in range(50) for v in range(2)],
+        "cid bigint, customer_key bigint, eff int, exp int",
+    )
+    assert [r[0] for r in hot_keys(orders, "user_id", hot_share=0.2, min_rows=10).collect()] == [7]
+    within = (F.col("day") >= F.col("eff")) & (F.col("day") <= F.col("exp"))
+    salted = salted_join(orders, versions, "user_id", "cid", condition=within, how="left", salts=8,
+                         row_hash=["id"], hot_share=0.2, min_rows=10, broadcast_rows=0)
+    plain = orders.join(versions, (orders["user_id"] == versions["cid"]) & within, "left")
+    cols = ["id", "user_id", "day", "customer_key"]
+    assert sorted(map(tuple, salted.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
+    assert salted.count() == 3000
