@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kiln.functions import screens as S
 from kiln.operators import audit as A

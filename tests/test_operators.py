@@ -176,3 +176,20 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
     cols = ["id", "user_id", "day", "customer_key"]
     assert sorted(map(tuple, salted.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
     assert salted.count() == 3000
+
+
+def test_read_entity_refuses_a_changed_schema(spark, tmp_path):
+    from kiln.sources.schemas import ERP_ORDERS
+    from kiln.sources.tables import SchemaMismatch, read_entity
+
+    good = str(tmp_path / "good")
+    spark.createDataFrame([], ERP_ORDERS).withColumn("extra", F.lit(1)).write.parquet(good)
+    assert read_entity(spark, good, ERP_ORDERS).columns == ERP_ORDERS.fieldNames()
+    retyped = str(tmp_path / "retyped")
+    spark.createDataFrame([], ERP_ORDERS).withColumn("quantity", F.col("quantity").cast("string")).write.parquet(retyped)
+    with pytest.raises(SchemaMismatch, match="quantity"):
+        read_entity(spark, retyped, ERP_ORDERS)
+    missing = str(tmp_path / "missing")
+    spark.createDataFrame([], ERP_ORDERS).drop("status").write.parquet(missing)
+    with pytest.raises(SchemaMismatch, match="status"):
+        read_entity(spark, missing, ERP_ORDERS)
