@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.columns import FLAGGED, NOT_APPLICABLE, PASSED, action_rank, decimal_long
-from kiln.functions.skew import broadcast_if_small
 
 
 def worst_actions(events: DataFrame) -> DataFrame:
@@ -37,12 +36,14 @@ def worst_actions(events: DataFrame) -> DataFrame:
 def score_rows(window: DataFrame, events: DataFrame, id_col: str = "id") -> DataFrame:
     """``window`` rows (tagged with ``audit_key``) plus ``row_quality_score``.
 
-    The per-record worst actions are broadcast when their count is within
-    the limit, so the window's rows are never shuffled and a record with
-    very many rows cannot overload one task; a larger table is joined by
-    shuffle, with adaptive execution splitting skewed partitions.
+    The per-record worst actions are an aggregate of the audits' events.
+    Adaptive execution measures it after its shuffle and broadcasts it when
+    it is under the broadcast threshold, so the window's rows are not
+    shuffled and a record with very many rows cannot overload one task;
+    beyond the threshold it is a shuffle join whose skewed partitions
+    adaptive execution splits.
     """
-    worst = broadcast_if_small(worst_actions(events).withColumnRenamed("audit_key", "__ak"))
+    worst = worst_actions(events).withColumnRenamed("audit_key", "__ak")
     joined = window.join(
         worst, (window["audit_key"] == worst["__ak"]) & (window[id_col] == worst["__rid"]), "left"
     )

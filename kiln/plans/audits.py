@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import audit as A
-from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters
+from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, local_copy
 from kiln.sources.entities import ERP_SOURCES, ORDERS
 from kiln.sources.schemas import AUDIT, AUDIT_FACT
 from kiln.sources.warehouse import Warehouse
@@ -128,7 +128,7 @@ def tagged_records(folder: ErpFolder, audits: DataFrame) -> DataFrame:
 
 
 def open_audit_metrics(folder: ErpFolder, ledger: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
-    open_ = ledger.where(F.col("audit_status") == A.IN_PROCESS)
+    open_ = local_copy(folder.spark, ledger.where(F.col("audit_status") == A.IN_PROCESS))
     return A.audit_metrics(open_, tagged_records(folder, open_), A.of_audits(events, open_), as_of)
 
 

@@ -40,9 +40,13 @@ class ErpFolder:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, source: Source) -> DataFrame:
-        return read_declared(self.spark, self.data_dir, source.table)
+        """The source table; its schema is checked once per folder object."""
+        if source.table not in self._raw:
+            self._raw[source.table] = read_declared(self.spark, self.data_dir, source.table)
+        return self._raw[source.table]
 
     def frames(self, sources=ERP_SOURCES) -> dict[Source, DataFrame]:
         return {s: self.raw(s) for s in sources}
@@ -83,3 +87,12 @@ def run_concurrently(*steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
         return [f.result() for f in futures]
+
+
+def local_copy(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A small table (ledger rows) brought to the driver once and reused.
+
+    Later collects and broadcasts of the copy run without scanning storage
+    again; use it only for tables bounded by the number of audits.
+    """
+    return spark.createDataFrame(df.collect(), df.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kiln.operators import audit as A
 from kiln.operators import staging as Q
-from kiln.plans.common import ErpFolder
+from kiln.plans.common import ErpFolder, local_copy
 from kiln.sources.entities import FISCAL_CALENDARS, ORDERS, PRODUCTS, USERS, Source
 from kiln.sources.warehouse import Warehouse
 
@@ -41,9 +41,9 @@ def stage_completed(
     done = wh.read_snapshot(f"{name}_{STAGED_AUDITS}", "audit_key bigint")
     completed = A.audits_of(ledger, source.entity_key, [A.COMPLETED])
     pending = completed if done is None else completed.join(done, "audit_key", "left_anti")
-    pending = pending.cache()
-    if pending.limit(1).count() == 0 and staged is not None:
-        pending.unpersist()
+    # Pending audits are ledger rows: fetched once, then reused without rescans.
+    pending = local_copy(spark, pending)
+    if pending.isEmpty() and staged is not None:
         return staged
     batch = staged_batches(folder, source, pending, events)
     rows = batch if staged is None else staged.unionByName(batch)
@@ -51,7 +51,6 @@ def stage_completed(
     applied = pending.select("audit_key") if done is None else done.unionByName(pending.select("audit_key"))
     wh.write_snapshot(name, table)
     wh.write_snapshot(f"{name}_{STAGED_AUDITS}", applied.distinct())
-    pending.unpersist()
     return wh.read_snapshot(name)
 
 

@@ -53,6 +53,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
+        # Schemas of the snapshots written through this object: reading them
+        # back then needs no schema inference job.
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str, seed_dir: str | None = None) -> "Warehouse":
@@ -102,6 +105,8 @@ class Warehouse:
         """The newest complete snapshot of ``name``, else the seed's table, else None."""
         versions = self._versions(name)
         reader = self.spark.read
+        if schema is None and versions:
+            schema = self._schemas.get(name)
         if schema is not None:
             reader = reader.schema(schema)
         if versions:
@@ -119,6 +124,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if not partition_by:
+            self._schemas[name] = df.schema
         return target
 
     # -- append-only tables partitioned by audit ---------------------------
