@@ -27,15 +27,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within ``max_rows``.
-
-    Beyond the limit it is returned as is, and the join shuffles both sides
-    (adaptive execution then splits skewed partitions).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def hot_keys(df: DataFrame, key: str, hot_share: float = 0.001, min_rows: int = 10000) -> DataFrame:
     """Keys holding at least ``hot_share`` of the rows (and ``min_rows``).
 
