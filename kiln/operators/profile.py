@@ -352,3 +352,54 @@ def sample_capped(df: DataFrame, seed: int, fraction: float = 0.9, cap: int = 10
         if narrowed.count() >= cap:
             kept = narrowed
     return kept.orderBy("__u").limit(cap).select(*cols)
+
+
+# -- from profile to screens -----------------------------------------------------
+
+CANDIDATE_SCHEMA = "column_name string, screen_type string, arguments string, failing_rows bigint"
+
+
+def screen_candidates(df: DataFrame, numeric: Sequence[str] | None = None, max_listed: int = 20) -> DataFrame:
+    """Screens a profile suggests for each column, with the rows failing them today.
+
+    ``not_null`` where no value is missing; ``unique`` where every non-null
+    value is distinct; ``valid_values`` listing the observed values of a text
+    column with at most ``max_listed`` of them; ``range`` between the Tukey
+    fences (quartiles -/+ 1.5 IQR) of a numeric column.  ``arguments`` is
+    JSON; ``failing_rows`` counts the rows the screen would fail now (the
+    outliers of a range, zero for the others, which describe the table as it
+    is).  Everything is derived from one exact profile and one count per
+    distinct value, so no column is gathered into one task.
+    """
+    numeric = list(numeric_columns(df) if numeric is None else numeric)
+    prof = profile_columns(df, numeric)
+    counts = value_counts(df, [c for c in df.columns if c not in numeric]).where(F.col("value").isNotNull())
+    # Values are gathered only for columns already known to have at most
+    # max_listed of them, so no list grows with the data.
+    few = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("__nd")).where(F.col("__nd") <= max_listed)
+    small = counts.join(F.broadcast(few.select("column_name")), "column_name", "left_semi").groupBy("column_name").agg(
+        F.sort_array(F.collect_list(F.col("value"))).alias("__values")
+    )
+    p = prof.join(F.broadcast(small), "column_name", "left")
+    non_null = F.col("row_count") - F.col("null_count")
+    fences = F.to_json(F.struct(
+        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("range_start"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("range_end"),
+    ))
+    zero = F.lit(0).cast("long")
+    options = F.array(
+        F.when((F.col("null_count") == 0) & (F.col("row_count") > 0),
+               F.struct(F.lit("not_null").alias("screen_type"), F.lit("{}").alias("arguments"), zero.alias("failing_rows"))),
+        F.when((F.col("distinct_count") == non_null) & (non_null > 1),
+               F.struct(F.lit("unique").alias("screen_type"), F.lit("{}").alias("arguments"), zero.alias("failing_rows"))),
+        F.when(F.col("__values").isNotNull(),
+               F.struct(F.lit("valid_values").alias("screen_type"),
+                        F.to_json(F.struct(F.col("__values").alias("valid_values"))).alias("arguments"),
+                        zero.alias("failing_rows"))),
+        F.when(F.col("q1").isNotNull(),
+               F.struct(F.lit("range").alias("screen_type"), fences.alias("arguments"),
+                        F.col("outlier_count").cast("long").alias("failing_rows"))),
+    )
+    return p.select("column_name", F.explode(options).alias("__c")).where(F.col("__c").isNotNull()).select(
+        "column_name", "__c.screen_type", "__c.arguments", "__c.failing_rows"
+    )

@@ -67,6 +67,11 @@ def profile_entity(spark, data_dir, seed: int = 42):
     return out
 
 
+def screen_candidates(spark, data_dir):
+    """Screens the order table's profile suggests, with the rows each would fail now."""
+    return P.screen_candidates(orders(spark, data_dir), ORDER_NUMERIC)
+
+
 # -- reference SQL (DuckDB) for the tests -----------------------------------
 
 _ORDER_COLUMNS = [

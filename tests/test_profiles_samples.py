@@ -110,3 +110,32 @@ def test_exact_quartiles_interpolate(spark):
     prof = {r["column_name"]: r for r in P.profile_columns(df).collect()}["x"]
     assert prof["q1"] == 2.5 and prof["median"] == 5.0 and prof["q3"] == 7.5
     assert prof["distinct_count"] == 10 and prof["outlier_count"] == 0
+
+
+def test_screen_candidates_round_trip(spark):
+    """Each suggested screen, run on the table, fails exactly the rows it reports."""
+    import json
+
+    from kiln.functions import screens as S
+    from kiln.operators.screening import screen_events
+    from kiln.sources.entities import ORDERS
+
+    folder = scale_dir("sf0.01")
+    orders = profiling.orders(spark, folder)
+    cands = profiling.screen_candidates(spark, folder).collect()
+    kinds = {(r["column_name"], r["screen_type"]) for r in cands}
+    assert ("id", "not_null") in kinds and ("channel", "valid_values") in kinds and ("quantity", "range") in kinds
+    window = orders.withColumn("audit_key", F.lit(1).cast("long"))
+    for r in cands:
+        args = json.loads(r["arguments"])
+        c = r["column_name"]
+        if r["screen_type"] == "not_null":
+            screen = S.not_null(c)
+        elif r["screen_type"] == "unique":
+            screen = S.unique(c)
+        elif r["screen_type"] == "valid_values":
+            screen = S.valid_values(c, args["valid_values"], value_type="string")
+        else:
+            screen = S.range_(c, args["range_start"], args["range_end"], cast_as="double")
+        failing = window.where(screen.predicate()).count() if screen.predicate else screen_events(window, [screen], ORDERS, full=orders).count()
+        assert failing == r["failing_rows"], (c, r["screen_type"])
