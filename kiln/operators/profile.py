@@ -26,6 +26,9 @@ PROFILE_SCHEMA = (
     "q3 double, zero_count bigint, outlier_count bigint"
 )
 QUARTILES = (0.25, 0.5, 0.75)
+# Up to this many distinct (column, value) pairs are ranked with a per-column
+# window; beyond it the range-partitioned running count is used.
+WINDOW_ROWS = 2_000_000
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -62,8 +65,15 @@ def exact_quartiles(counts: DataFrame, probabilities: Sequence[float] = QUARTILE
     ``counts`` is ``column_name, num, n`` over non-null numbers.  A running
     count over the sorted distinct values gives each value's rank range; the
     two order statistics around each position are picked by a range test.
+    The running count is a per-column window when the distinct values are
+    few (counted first), else the range-partitioned global running sum.
     """
-    ranked = global_running_sum(counts, ["num"], "__upto", group_cols=["column_name"], weight="n")
+    if counts.limit(WINDOW_ROWS + 1).count() <= WINDOW_ROWS:
+        # Few distinct values (checked): each column's values fit one task's sort.
+        upto = Window.partitionBy("column_name").orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counts.withColumn("__upto", F.sum("n").over(upto))
+    else:
+        ranked = global_running_sum(counts, ["num"], "__upto", group_cols=["column_name"], weight="n")
     # Rows hold ranks (__upto - n, __upto - 1], 0-based.
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("__total"))
     targets = totals.select(

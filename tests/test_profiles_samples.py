@@ -139,3 +139,12 @@ def test_screen_candidates_round_trip(spark):
             screen = S.range_(c, args["range_start"], args["range_end"], cast_as="double")
         failing = window.where(screen.predicate()).count() if screen.predicate else screen_events(window, [screen], ORDERS, full=orders).count()
         assert failing == r["failing_rows"], (c, r["screen_type"])
+
+
+def test_quartiles_same_on_both_ranking_paths(spark, monkeypatch):
+    folder = scale_dir("sf0.001")
+    orders = profiling.orders(spark, folder)
+    windowed = sorted(map(tuple, P.profile_columns(orders, profiling.ORDER_NUMERIC).collect()))
+    monkeypatch.setattr(P, "WINDOW_ROWS", 0)
+    ranged = sorted(map(tuple, P.profile_columns(orders, profiling.ORDER_NUMERIC).collect()))
+    assert windowed == ranged
