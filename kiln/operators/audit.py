@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.functions.columns import date_key_of, decimal_long
 from kiln.sources.entities import Source
@@ -85,8 +86,8 @@ def source_windows(frames: dict[Source, DataFrame], marks: dict[str, object] | N
         w = cdc_window_above(df, src.cdc, mark).select(
             F.lit(src.entity_key).alias("entity_key"),
             F.lit(src.cdc.upper()).alias("cdc_target"),
-            F.col("lowest_cdc").cast("long").alias("lowest_cdc"),
-            F.col("highest_cdc").cast("long").alias("highest_cdc"),
+            "lowest_cdc",
+            "highest_cdc",
             "new_row_count",
         )
         parts.append(w)
@@ -147,47 +148,75 @@ def cdc_slice(df: DataFrame, cdc: str, lowest, highest, audit_key: int) -> DataF
     return df.where(c.between(F.lit(lowest), F.lit(highest))).withColumn("audit_key", F.lit(audit_key).cast("long"))
 
 
+def _ordinal(c: F.Column, dtype: T.DataType) -> F.Column | None:
+    """An order-preserving BIGINT of a CDC value, or None for text.
+
+    Timestamps count microseconds (monotone when the session time zone has
+    no daylight-saving shifts, as with UTC), dates count days.
+    """
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return c.cast("long")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("long")
+    return None
+
+
 def tag_windows(df: DataFrame, cdc: str, audits: DataFrame) -> DataFrame:
     """Tag each row with the audit whose window holds its CDC value.
 
-    ``audits`` has ``audit_key, lowest_cdc, highest_cdc`` (text or numbers)
-    for non-overlapping windows of one entity.  This is a range join turned
-    into an equi-join: the CDC axis is cut into at most ``TAG_BUCKETS``
-    equal buckets plus one per audit, each audit is listed once per bucket
-    it touches, and rows join on their bucket before the exact range test.
-    The listed audits are therefore bounded by the number of audits plus
-    ``TAG_BUCKETS`` and go to every task as a broadcast; the row side is
-    never shuffled.  Rows outside every window and null CDC values drop out.
+    ``audits`` has ``audit_key, lowest_cdc, highest_cdc`` (bounds as text or
+    values of the CDC column's type) for non-overlapping windows of one
+    entity.  For a numeric, timestamp or date CDC column this is a range
+    join turned into an equi-join: the CDC axis is cut into at most
+    ``TAG_BUCKETS`` equal buckets plus one per audit, each audit is listed
+    once per bucket it touches, and rows join on their bucket before the
+    exact range test.  The listed audits are therefore bounded by the number
+    of audits plus ``TAG_BUCKETS`` and go to every task as a broadcast; the
+    row side is never shuffled.  A text CDC column is range-joined against
+    the broadcast audits directly.  Rows outside every window and null CDC
+    values drop out.
     """
-    a = audits.select(
-        F.col("audit_key").cast("long").alias("__audit_key"),
-        F.col("lowest_cdc").cast("string").try_cast("long").alias("__lo"),
-        F.col("highest_cdc").cast("string").try_cast("long").alias("__hi"),
-    ).where(F.col("__lo").isNotNull() & F.col("__hi").isNotNull() & (F.col("__lo") <= F.col("__hi")))
+    dtype = df.schema[cdc].dataType
     c = F.col(cdc)
-    few = a.select("__lo", "__hi").limit(PUSHED_RANGES + 1).collect()
+    typed = audits.select(
+        F.col("audit_key").cast("long").alias("__audit_key"),
+        F.col("lowest_cdc").cast("string").try_cast(dtype).alias("__lo_v"),
+        F.col("highest_cdc").cast("string").try_cast(dtype).alias("__hi_v"),
+    ).where(F.col("__lo_v").isNotNull() & F.col("__hi_v").isNotNull() & (F.col("__lo_v") <= F.col("__hi_v")))
+    few = typed.select("__lo_v", "__hi_v").limit(PUSHED_RANGES + 1).collect()
     if not few:
         return df.withColumn("audit_key", F.lit(None).cast("long")).limit(0)
     if len(few) <= PUSHED_RANGES:
         # A few windows (a daily load's audits): push each range to the scan,
         # so row groups outside every window are skipped.
-        lo, hi = min(r[0] for r in few), max(r[1] for r in few)
         pushed = None
         for r in few:
-            one = c.between(F.lit(r[0]), F.lit(r[1]))
+            one = c.between(F.lit(r[0]).cast(dtype), F.lit(r[1]).cast(dtype))
             pushed = one if pushed is None else pushed | one
     else:
-        stats = a.agg(F.min("__lo"), F.max("__hi")).first()
-        lo, hi = stats[0], stats[1]
-        pushed = c.between(F.lit(lo), F.lit(hi))
-    width = max(1, -(-(hi - lo + 1) // TAG_BUCKETS))
+        stats = typed.agg(F.min("__lo_v"), F.max("__hi_v")).first()
+        pushed = c.between(F.lit(stats[0]).cast(dtype), F.lit(stats[1]).cast(dtype))
+    rows = df.where(pushed)
+    inside = c.between(F.col("__lo_v"), F.col("__hi_v"))
+    ordinal = _ordinal(c, dtype)
+    if ordinal is None:
+        joined = rows.join(F.broadcast(typed), inside)
+        return joined.drop("__lo_v", "__hi_v").withColumnRenamed("__audit_key", "audit_key")
+    a = typed.select(
+        "__audit_key", "__lo_v", "__hi_v",
+        _ordinal(F.col("__lo_v"), dtype).alias("__lo"), _ordinal(F.col("__hi_v"), dtype).alias("__hi"),
+    )
+    span = a.agg(F.min("__lo"), F.max("__hi")).first()
+    width = max(1, -(-(span[1] - span[0] + 1) // TAG_BUCKETS))
     listed = a.select(
-        "__audit_key", "__lo", "__hi",
+        "__audit_key", "__lo_v", "__hi_v",
         F.explode(F.sequence(F.floor(F.col("__lo") / width), F.floor(F.col("__hi") / width))).alias("__b"),
     )
-    rows = df.where(pushed).withColumn("__b", F.floor(c / width))
-    joined = rows.join(F.broadcast(listed), "__b").where(c.between(F.col("__lo"), F.col("__hi")))
-    return joined.drop("__b", "__lo", "__hi").withColumnRenamed("__audit_key", "audit_key")
+    keyed = rows.withColumn("__b", F.floor(ordinal / width))
+    joined = keyed.join(F.broadcast(listed), "__b").where(inside)
+    return joined.drop("__b", "__lo_v", "__hi_v").withColumnRenamed("__audit_key", "audit_key")
 
 
 def of_audits(df: DataFrame, audits: DataFrame) -> DataFrame:

@@ -49,7 +49,10 @@ def cdc_window_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ErpFolder(spark, data_dir)
     marks = {k: v["mark"] for k, v in entity_marks(folder.ledger()).items()}
     w = A.source_windows(folder.frames(), marks)
-    return w.select("entity_key", "lowest_cdc", "highest_cdc", F.col("new_row_count").cast("long"))
+    return w.select(
+        "entity_key", F.col("lowest_cdc").cast("long"), F.col("highest_cdc").cast("long"),
+        F.col("new_row_count").cast("long"),
+    )
 
 
 def open_incremental_audits(spark: SparkSession, folder: ErpFolder, ledger: DataFrame, params: RunParameters) -> DataFrame:

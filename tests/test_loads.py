@@ -92,3 +92,18 @@ def test_stream_users_load_single_batch(spark):
 def test_daily_load_summary_matches_sql(spark, scale):
     folder = scale_dir(scale)
     assert_same_rows(daily_load.daily_load_run(spark, folder), duck(folder), daily_load.DAILY_LOAD_RUN_SQL)
+
+
+def test_closing_twice_adds_no_second_fact_row(spark):
+    folder = scale_dir("sf0.001")
+    erp = ErpFolder(spark, folder)
+    wh = Warehouse.fresh(spark, "test-close", seed_dir=folder)
+    first = audits.close_audits(wh, erp, audits.DEFAULTS)
+    n = first.count()
+    open_before = duck(folder).execute("SELECT count(*) FROM audit_ledger WHERE audit_status = 'In Process'").fetchone()[0]
+    assert n == open_before
+    second = audits.close_audits(wh, erp, audits.DEFAULTS)
+    assert second.count() == n
+    keys = [r[0] for r in second.select("audit_key").collect()]
+    assert len(keys) == len(set(keys))
+    assert wh.read_snapshot("audit_ledger", AUDIT).where(F.col("audit_status") == "In Process").count() == 0

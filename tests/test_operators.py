@@ -193,3 +193,26 @@ def test_read_entity_refuses_a_changed_schema(spark, tmp_path):
     spark.createDataFrame([], ERP_ORDERS).drop("status").write.parquet(missing)
     with pytest.raises(SchemaMismatch, match="status"):
         read_entity(spark, missing, ERP_ORDERS)
+
+
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "date", "string"])
+def test_tag_windows_on_other_cdc_types(spark, kind):
+    from datetime import datetime, timedelta
+
+    rnd = random.Random(11)
+    base = datetime(2024, 1, 1)
+    values = [base + timedelta(microseconds=rnd.randrange(10**12)) for _ in range(2000)]
+    cuts = sorted(rnd.sample(values, 20))
+    if kind == "date":
+        values = [v.date() for v in values]
+        cuts = sorted({v.date() for v in cuts})
+    if kind == "string":
+        values = [v.isoformat() for v in values]
+        cuts = sorted(v.isoformat() for v in cuts)
+    bounds = [(500 + i, str(a), str(b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if i % 2 == 0]
+    audits = spark.createDataFrame(bounds, "audit_key bigint, lowest_cdc string, highest_cdc string")
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"id bigint, cdc {kind if kind != 'string' else 'string'}")
+    got = sorted((r["id"], r["audit_key"]) for r in A.tag_windows(rows, "cdc", audits).collect())
+    parse = {"timestamp_ntz": datetime.fromisoformat, "date": date.fromisoformat, "string": str}[kind]
+    want = sorted((i, k) for i, v in enumerate(values) for k, a, b in bounds if parse(a) <= v <= parse(b))
+    assert got == want and len(want) > 0
