@@ -1,12 +1,14 @@
 """Load users as they land, one audit per micro-batch.
 
 Each micro-batch opens an audit over its own rows, runs the user row
-screens, logs the events, scores and rejects rows, merges the survivors
-into the staged users table (newest version per user by CDC value) and
-closes the audit.  The audit key is derived from the batch id, and every
-write is keyed by it (ledger and fact rows are replaced, events overwrite
-their audit's partition, staging records the batches it applied), so a
-batch replayed after a restart changes nothing twice.
+screens, logs the events, scores and rejects rows, appends the survivors to
+the staged batches (a table partitioned by audit) and closes the audit.
+Every write is keyed by the audit key, which is derived from the batch id:
+ledger and fact rows are replaced, and events and staged rows overwrite
+their audit's partition, so a batch replayed after a restart changes
+nothing twice and each batch writes only its own rows.  The staged users
+table (newest accepted version per user by CDC value) is the staged batches
+superseded when read.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.operators import audit as A
 from kiln.operators import staging as Q
@@ -27,8 +30,10 @@ from kiln.sources.entities import USERS
 from kiln.sources.schemas import AUDIT, AUDIT_FACT, ERP_USERS, ERROR_EVENT
 from kiln.sources.warehouse import Warehouse
 
-STAGED = "staging_erp_users"
-APPLIED = "staging_erp_users_batches"
+STAGED_BATCHES = "staging_erp_users_batches"
+STAGED_SCHEMA = T.StructType(
+    [*ERP_USERS.fields, T.StructField("audit_key", T.LongType()), T.StructField("row_quality_score", T.StringType())]
+)
 FIRST_STREAM_AUDIT_KEY = 300000
 
 
@@ -52,9 +57,6 @@ class UserBatchLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh, spark = self.wh, batch.sparkSession
         audit_key = self.first_key + int(batch_id)
-        applied = wh.read_snapshot(APPLIED, "audit_key bigint")
-        if applied is not None and applied.where(F.col("audit_key") == audit_key).limit(1).count():
-            return
         rows = batch.where(F.col(USERS.cdc).isNotNull()).withColumn("audit_key", F.lit(audit_key).cast("long")).cache()
         bounds = rows.agg(F.min(USERS.cdc), F.max(USERS.cdc)).first()
         if bounds[0] is None:
@@ -77,12 +79,8 @@ class UserBatchLoader:
         wh.write_partitions("error_event_log", key_events(events, max_key(others, "error_event_key")))
         logged = wh.read_partitions("error_event_log", ERROR_EVENT).where(F.col("audit_key") == audit_key)
 
-        kept = Q.reject(Q.score_rows(rows, logged, USERS.record_id)).drop("audit_key")
-        staged = wh.read_snapshot(STAGED)
-        merged = kept if staged is None else staged.unionByName(kept)
-        wh.write_snapshot(STAGED, Q.supersede(merged, USERS.record_id, [USERS.cdc]))
-        done = spark.createDataFrame([(audit_key,)], "audit_key bigint")
-        wh.write_snapshot(APPLIED, done if applied is None else applied.unionByName(done))
+        kept = Q.reject(Q.score_rows(rows, logged, USERS.record_id))
+        wh.write_partitions(STAGED_BATCHES, kept.select(*STAGED_SCHEMA.fieldNames()))
 
         now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         fact = A.audit_metrics(audit, A.records_per_audit(rows, USERS.record_id), logged, now)
@@ -103,10 +101,13 @@ def run_user_load(spark: SparkSession, source_dir: str, file_glob: str, wh: Ware
         .start()
     )
     query.awaitTermination()
-    staged = wh.read_snapshot(STAGED)
-    if staged is None:
-        return spark.createDataFrame([], ERP_USERS.add("row_quality_score", "string"))
-    return staged.select(*ERP_USERS.fieldNames(), "row_quality_score")
+    return staged_users(wh)
+
+
+def staged_users(wh: Warehouse) -> DataFrame:
+    """The newest accepted version of each user over all staged batches."""
+    batches = wh.read_partitions(STAGED_BATCHES, STAGED_SCHEMA)
+    return Q.supersede(batches, USERS.record_id, [USERS.cdc]).select(*ERP_USERS.fieldNames(), "row_quality_score")
 
 
 def stream_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
