@@ -24,6 +24,7 @@ from kiln.operators import staging as Q
 from kiln.operators.events import key_events
 from kiln.operators.keys import max_key
 from kiln.operators.screening import screen_events
+from kiln.plans import screening as _screens
 from kiln.plans import suites
 from kiln.plans.common import DEFAULTS, RunParameters
 from kiln.sources.entities import USERS
@@ -114,3 +115,20 @@ def stream_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users staged from reading the user table as a stream."""
     wh = Warehouse.fresh(spark, "stream_users_load")
     return run_user_load(spark, data_dir, f"{USERS.table}.parquet", wh)
+
+
+# -- reference SQL (DuckDB) for the tests -----------------------------------
+
+# Users staged from one micro-batch: per id, its newest row unless any row of the
+# id is rejected in that batch, scored by the id's worst event.
+STREAM_USERS_ONE_BATCH_SQL = f"""
+WITH ev AS ({_screens.SCREEN_NOT_NULL_SQL} UNION {_screens.SCREEN_BLACKLIST_SQL} UNION {_screens.SCREEN_MIN_LENGTH_SQL}
+            UNION {_screens.SCREEN_VALID_NAME_SQL} UNION {_screens.SCREEN_DATE_RANGE_WITHIN_HISTORY_SQL}
+            UNION {_screens.SCREEN_ASSOCIATION_SQL} UNION {_screens.SCREEN_CUSTOM_SQL}),
+worst AS (SELECT record_identifier, arg_min(error_event_action, CASE error_event_action WHEN 'Halt' THEN 1
+                 WHEN 'Reject' THEN 2 WHEN 'Flag' THEN 3 ELSE 4 END) AS w FROM ev GROUP BY 1)
+SELECT u.*, coalesce(w, 'Passed') AS row_quality_score
+FROM erp_users u LEFT JOIN worst ON record_identifier = CAST(u.id AS VARCHAR)
+WHERE coalesce(w, 'Passed') <> 'Reject' AND u.xmin IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY u.xmin DESC) = 1
+"""

@@ -68,24 +68,9 @@ def test_daily_load_rerun_opens_nothing_and_keeps_tables(spark):
     assert statuses == {"Completed"}
 
 
-# Users staged from one micro-batch: per id, its newest row unless any row of the
-# id is rejected in that batch, scored by the id's worst event.
-STREAM_USERS_SQL = f"""
-WITH ev AS ({screening.SCREEN_NOT_NULL_SQL} UNION {screening.SCREEN_BLACKLIST_SQL} UNION {screening.SCREEN_MIN_LENGTH_SQL}
-            UNION {screening.SCREEN_VALID_NAME_SQL} UNION {screening.SCREEN_DATE_RANGE_WITHIN_HISTORY_SQL}
-            UNION {screening.SCREEN_ASSOCIATION_SQL} UNION {screening.SCREEN_CUSTOM_SQL}),
-worst AS (SELECT record_identifier, arg_min(error_event_action, CASE error_event_action WHEN 'Halt' THEN 1
-                 WHEN 'Reject' THEN 2 WHEN 'Flag' THEN 3 ELSE 4 END) AS w FROM ev GROUP BY 1)
-SELECT u.*, coalesce(w, 'Passed') AS row_quality_score
-FROM erp_users u LEFT JOIN worst ON record_identifier = CAST(u.id AS VARCHAR)
-WHERE coalesce(w, 'Passed') <> 'Reject' AND u.xmin IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY u.xmin DESC) = 1
-"""
-
-
 def test_stream_users_load_single_batch(spark):
     folder = scale_dir("sf0.001")
-    assert_same_rows(stream_users.stream_users_load(spark, folder), duck(folder), STREAM_USERS_SQL)
+    assert_same_rows(stream_users.stream_users_load(spark, folder), duck(folder), stream_users.STREAM_USERS_ONE_BATCH_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
