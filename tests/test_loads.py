@@ -92,3 +92,19 @@ def test_closing_twice_adds_no_second_fact_row(spark):
     keys = [r[0] for r in second.select("audit_key").collect()]
     assert len(keys) == len(set(keys))
     assert wh.read_snapshot("audit_ledger", AUDIT).where(F.col("audit_status") == "In Process").count() == 0
+
+
+def test_halt_event_stops_the_load_before_staging(spark, monkeypatch):
+    from kiln.functions import screens as S
+    from kiln.operators.events import HaltedLoad
+
+    folder = scale_dir("sf0.001")
+    erp = ErpFolder(spark, folder)
+    wh = Warehouse.fresh(spark, "test-halt", seed_dir=folder)
+    halting = dict(daily_load.RUN_SCREENS)
+    halting["DW_USERS_VIEW"] = lambda p: [S.custom("id", "any_user", "id IS NOT NULL", action="Halt")]
+    monkeypatch.setattr(daily_load, "RUN_SCREENS", halting)
+    with pytest.raises(HaltedLoad):
+        daily_load.run_daily_load(spark, wh, erp)
+    assert not wh.has_snapshot("staging_erp_users") and not wh.has_snapshot("dim_customer")
+    assert wh.has_snapshot("audit_fact")
