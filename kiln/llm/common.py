@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Entries of a task's word cache before it starts afresh.
 CACHE_ENTRIES = 1_000_000
@@ -82,6 +83,24 @@ def groups_of(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.D
         yield pd.concat(rest)
 
 
+def tiles(rows: DataFrame, side: int, scratch: Scratch) -> DataFrame:
+    """Deal rows of ``(key, id, ...)`` so that any two of one key meet in a tile ``(key, i, j)``.
+
+    A key with more than ``side`` rows is cut into blocks of about that size,
+    and each pair of blocks is a tile of its own; other keys are one tile.
+    Tiles come out sorted, for :func:`groups_of`.  In a tile with ``i < j``
+    only rows of unequal ``block`` are for it to compare.
+    """
+    full = scratch.store(rows.groupBy("key").count().where(F.col("count") > side).select(
+        "key", F.ceil(F.col("count") / side).cast("int").alias("blocks")
+    ))
+    dealt = rows.join(full, "key", "left").fillna(1, ["blocks"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks")
+    return dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+
+
 class Scratch:
     """Tables that one run stores in the cluster's shared checkpoint folder.
 

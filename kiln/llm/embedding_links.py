@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import Scratch, groups_of, table
+from kiln.llm.common import Scratch, groups_of, table, tiles
 from kiln.llm.components import connected_components
 
 #: Vectors that a bucket should hold, and that one side of a tile may hold.
@@ -128,18 +128,7 @@ def linked_vectors(
         dealt = placed.select("*", F.posexplode("buckets").alias("table", "bucket")).withColumn(
             "key", F.xxhash64("table", "bucket", "label", "dims")
         ).select("key", "table", "id", "copies", "unit", "buckets")
-        # Only full buckets are cut into blocks; each pair of blocks is a tile.
-        full = scratch.store(dealt.groupBy("key").count().where(F.col("count") > TILE).select(
-            "key", F.ceil(F.col("count") / TILE).cast("int").alias("blocks")
-        ))
-        dealt = dealt.join(full, "key", "left").fillna(1, ["blocks"])
-        dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        tiles = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks")
-        found = scratch.store(
-            tiles.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInPandas(_tile_links(cosine), "a long, b long, n long")
-        )
+        found = scratch.store(tiles(dealt, TILE, scratch).mapInPandas(_tile_links(cosine), "a long, b long, n long"))
         links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
         parts = connected_components(found.where("a <> b").select("a", "b"), scratch)
         stars = classes.select("same", "id", "copies").join(links, "id", "left").join(parts, F.col("id") == F.col("node"), "left")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import Scratch, WordHashes, groups_of, mix, table, window_hashes, words_of
+from kiln.llm.common import Scratch, WordHashes, groups_of, mix, table, tiles, window_hashes, words_of
 from kiln.llm.components import connected_components
 
 #: Neighbouring shingles, in hash order, that documents must share to meet.
@@ -27,7 +27,7 @@ RUN = 4
 #: exactly 80 % is missed with a chance of about 1e-12.
 RUNS = 64
 #: Documents on each side of a comparison tile.
-TILE = 512
+TILE = 2048
 
 
 def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
@@ -66,21 +66,24 @@ def folded(maps: pd.Series) -> np.ndarray:
 
 def _tile_pairs(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tile in groups_of(batches, ["key", "band", "i", "j"]):
-            left, right = tile[tile.side == 0], tile[tile.side == 1]
-            if left.empty or right.empty:
-                continue
-            maps = folded(pd.concat([left.bitmap, right.bitmap]))
-            ours, theirs = maps[: len(left)], maps[len(left) :]
-            b, n, part = (right[c].to_numpy() for c in ("id", "n", "component"))
-            for row, a, size, own in zip(ours, left.id, left.n, left.component):
+        for tile in groups_of(batches, ["key", "i", "j"]):
+            tile = tile.sort_values("n", kind="stable")
+            maps = folded(tile.bitmap)
+            ids, n, part, block = (tile[c].to_numpy() for c in ("id", "n", "component", "block"))
+            across = tile.i.iat[0] != tile.j.iat[0]
+            # Rows stand by size, so partners of fitting size follow in one band.
+            band_ends = np.searchsorted(n, 100 * n // percent, side="right")
+            for k, end in enumerate(band_ends):
+                band = slice(k + 1, end)
                 # Each shingle in only one of the sets flips one bit at most.
-                apart = np.bitwise_count(theirs ^ row).sum(axis=1, dtype=np.int64)
-                shared = (size + n - apart) // 2
-                fits = (100 * shared >= percent * (size + n - shared)) & (part != own)
-                fits &= (n > size) | ((n == size) & (b > a))
+                apart = np.bitwise_count(maps[band] ^ maps[k]).sum(axis=1, dtype=np.int64)
+                shared = (n[k] + n[band] - apart) // 2
+                fits = (100 * shared >= percent * (n[k] + n[band] - shared)) & (part[band] != part[k])
+                if across:
+                    fits &= block[band] != block[k]
                 if fits.any():
-                    yield pd.DataFrame({"a": np.minimum(a, b[fits]), "b": np.maximum(a, b[fits])})
+                    b = ids[band][fits]
+                    yield pd.DataFrame({"a": np.minimum(ids[k], b), "b": np.maximum(ids[k], b)})
 
     return run
 
@@ -167,8 +170,8 @@ def shingle_components(
             "key", "id", F.coalesce("component", "id").alias("component")
         )
         open_ = met.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        rest = _tiles(met.join(open_.select("key"), "key"), sets, percent, scratch)
-        rest = rest.mapInPandas(_tile_pairs(percent), "a long, b long").distinct().join(first, ["a", "b"], "left_anti")
+        met = scratch.store(met.join(open_.select("key"), "key").join(sets.select("id", "n", "bitmap"), "id"))
+        rest = tiles(met, TILE, scratch).mapInPandas(_tile_pairs(percent), "a long, b long").distinct().join(first, ["a", "b"], "left_anti")
         more = _verified(scratch.store(rest), sets, percent)
         parts = connected_components(links.union(more), scratch)
         found = (
@@ -182,38 +185,6 @@ def shingle_components(
         return scratch.result(found)
 
 
-def _tiles(met: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Rows dealt to comparison tiles of bounded size.
-
-    A meeting is cut into size bands whose limits lie 100 / ``percent`` apart,
-    so a document's partners of its own size or larger are in its band or the
-    next.  Large bands are cut into blocks, and each pair of blocks is a tile.
-    """
-    step = float(np.log(100 / percent))
-    banded = scratch.store(
-        met.join(sets.select("id", "n", "bitmap"), "id").withColumn("band", F.floor(F.log("n") / step + 1e-9).cast("int"))
-    )
-    blocks = banded.groupBy("key", "band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
-    own = blocks.withColumnRenamed("blocks", "left_blocks")
-    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    fields = ["key", "band", "id", "n", "component", "bitmap"]
-    sides = []
-    for up in (0, 1):
-        # The band above comes in as further right-hand blocks.
-        upper = blocks.select("key", (F.col("band") - up).alias("band"), F.col("blocks").alias("right_blocks"))
-        both = own.join(upper, ["key", "band"])
-        left = banded.join(both, ["key", "band"]).select(
-            *fields, block("left_blocks").alias("i"), spread("right_blocks").alias("j"), F.lit(0).alias("side")
-        )
-        right = banded.withColumn("band", F.col("band") - up).join(both, ["key", "band"]).select(
-            *fields, spread("left_blocks").alias("i"), block("right_blocks").alias("j"), F.lit(1).alias("side")
-        )
-        sides += [x.withColumn("j", 2 * F.col("j") + up) for x in (left, right)]
-    rows = sides[0].union(sides[1]).union(sides[2]).union(sides[3])
-    return rows.repartition("key", "band", "i", "j").sortWithinPartitions("key", "band", "i", "j")
-
-
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, by shared five-word shingles."""
     return shingle_components(table(spark, folder, "documents"))
