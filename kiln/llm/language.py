@@ -8,7 +8,8 @@ cover every row and whole texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from kiln.llm.common import CACHE_ENTRIES, table, window_hashes, words_of
 BUCKETS = 1 << 16
 GRAMS = (1, 2, 3, 4)
 UNKNOWN = "und"
+#: Texts whose new words are looked up together.
+TEXTS = 512
 
 
 def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,27 +49,25 @@ class LanguageModel:
     bias: np.ndarray
     least_score: float
 
-    def scores(self, texts: Iterator[list[bytes]]) -> np.ndarray:
+    def scores(self, texts: Iterable[list[bytes]]) -> np.ndarray:
         """Language probabilities of each text, a list of at least one word."""
         index: dict[bytes, int] = {}
         sums = np.zeros((0, len(self.languages) + 1))
-        out = []
-        for words in texts:
-            if new := list(set(words) - index.keys()):
-                if len(index) > CACHE_ENTRIES:
-                    index, sums, new = {}, sums[:0], list(set(words))
+        out = [np.zeros((0, len(self.languages)))]
+        for some in itertools.batched(texts, TEXTS):
+            if len(index) > CACHE_ENTRIES:
+                index, sums = {}, sums[:0]
+            new = [w for w in set(itertools.chain.from_iterable(some)) if w not in index]
+            if new:
                 owner, bucket = subwords(new)
                 parts = [np.bincount(owner, self.weights[bucket, k], len(new)) for k in range(len(self.languages))]
-                rows = np.stack([*parts, np.bincount(owner, minlength=len(new))], axis=1)
-                if (used := len(index)) + len(new) > len(sums):
-                    sums = np.concatenate([sums[:used], np.empty((max(len(new), used, 1024), sums.shape[1]))])
-                sums[used : used + len(new)] = rows
-                index.update(zip(new, range(used, used + len(new))))
-            total = sums[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].sum(axis=0)
-            logits = total[:-1] / total[-1] + self.bias
-            odds = np.exp(logits - logits.max())
-            out.append(odds / odds.sum())
-        return np.array(out).reshape(-1, len(self.languages))
+                index.update(zip(new, range(len(sums), len(sums) + len(new))))
+                sums = np.concatenate([sums, np.stack([*parts, np.bincount(owner, minlength=len(new))], axis=1)])
+            total = np.stack([sums[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].sum(axis=0) for words in some])
+            logits = total[:, :-1] / total[:, -1:] + self.bias
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            out.append(odds / odds.sum(axis=1, keepdims=True))
+        return np.concatenate(out)
 
 
 def _fit(sample: pd.DataFrame, dims: int, epochs: int, rate: float, rejected_share: float) -> LanguageModel:
