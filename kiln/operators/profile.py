@@ -115,7 +115,7 @@ def _moments(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     for c in numeric:
         x = F.col(c).cast("double")
         aggs += [
-            F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(F.col(c)).cast("double").alias(f"{c}__mean"),
+            F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), (F.sum(F.col(c)).cast("double") / F.count(F.col(c))).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__sd"), F.count_if(F.col(c) == 0).alias(f"{c}__zero"),
         ]
     wide = df.agg(*aggs)
@@ -186,7 +186,7 @@ def profile_columns_approx(df: DataFrame, numeric: Sequence[str] | None = None,
     for c in numeric:
         x = F.col(c).cast("double")
         aggs += [
-            F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(F.col(c)).cast("double").alias(f"{c}__mean"),
+            F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), (F.sum(F.col(c)).cast("double") / F.count(F.col(c))).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__sd"), F.count_if(F.col(c) == 0).alias(f"{c}__zero"),
             F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"{c}__q"),
         ]
@@ -331,13 +331,24 @@ def bernoulli_rate(n: int, small: int = 1000, medium: int = 100000) -> float:
     return 0.01
 
 
-def sample_bernoulli(df: DataFrame, seed: int, rate: float | None = None, key: Sequence[Column] | None = None) -> DataFrame:
-    """Keep each row independently with probability ``rate`` (by table size when None)."""
+def sample_bernoulli(df: DataFrame, seed: int, rate: float | None = None) -> DataFrame:
+    """Keep each row independently with probability ``rate`` (by table size when None).
+
+    A hash of the row's values and, among equal rows, of a copy number decides,
+    so a seed keeps the same rows however the table is stored or split.
+    """
     p = bernoulli_rate(df.count()) if rate is None else rate
     if p >= 1.0:
         return df
-    k = row_identity(df) if key is None else list(key)
-    return df.where(_uniform(seed, k) < F.lit(p))
+    values = F.xxhash64(*df.columns)
+    repeated = df.groupBy(values.alias("__h")).count().where("count > 1").select("__h")
+    hashed = df.withColumn("__h", values)
+    first = hashed.where(_uniform(seed, [F.col("__h"), F.lit(1)]) < F.lit(p)).join(repeated, "__h", "left_anti")
+    # Equal rows are counted, not gathered: each copy number is drawn for itself.
+    copies = hashed.join(repeated, "__h", "left_semi").groupBy(*df.columns, "__h").agg(F.count("*").alias("__n"))
+    drawn = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
+    drawn = drawn.where(_uniform(seed, [F.col("__h"), F.col("__copy")]) < F.lit(p))
+    return first.select(*df.columns).unionByName(drawn.select(*df.columns))
 
 
 def sample_capped(df: DataFrame, seed: int, fraction: float = 0.9, cap: int = 100000, key: Sequence[Column] | None = None) -> DataFrame:
@@ -351,22 +362,19 @@ def sample_capped(df: DataFrame, seed: int, fraction: float = 0.9, cap: int = 10
     cols = df.columns
     hashed = df.withColumn("__u", _uniform(seed, k))
     kept = hashed.where(F.col("__u") < F.lit(fraction))
-    n = df.count()
-    if fraction * n > 2 * cap:
-        # The rows with the cap smallest hashes all lie below a threshold that
-        # lets through about 1.5 * cap rows; checking that at least cap got
-        # through keeps the answer exact, and the final top-cap then merges
-        # a bounded number of rows instead of cap rows from every task.
-        threshold = min(fraction, 1.5 * cap / n)
-        narrowed = hashed.where(F.col("__u") < F.lit(threshold))
-        if narrowed.count() >= cap:
-            kept = narrowed
+    # The rows with the cap smallest hashes all lie below a threshold that
+    # lets through about 1.5 * cap rows; checking that at least cap got
+    # through keeps the answer exact, and the final top-cap then merges
+    # a bounded number of rows instead of cap rows from every task.
+    narrowed = hashed.where(F.col("__u") < F.lit(min(fraction, 1.5 * cap / max(1, df.count()))))
+    if narrowed.count() >= cap:
+        kept = narrowed
     return kept.orderBy("__u").limit(cap).select(*cols)
 
 
 # -- from profile to screens -----------------------------------------------------
 
-CANDIDATE_SCHEMA = "column_name string, screen_type string, arguments string, failing_rows bigint"
+CANDIDATE_SCHEMA = "column_name string, screen_type string, arguments string, failing_rows bigint, distinct_count bigint"
 
 
 def screen_candidates(df: DataFrame, numeric: Sequence[str] | None = None, max_listed: int = 20) -> DataFrame:
@@ -374,7 +382,8 @@ def screen_candidates(df: DataFrame, numeric: Sequence[str] | None = None, max_l
 
     ``not_null`` where no value is missing; ``unique`` where every non-null
     value is distinct; ``valid_values`` listing the observed values of a text
-    column with at most ``max_listed`` of them; ``range`` between the Tukey
+    column, or null ``arguments`` beside the number of values where there are
+    more than ``max_listed`` to choose from; ``range`` between the Tukey
     fences (quartiles -/+ 1.5 IQR) of a numeric column.  ``arguments`` is
     JSON; ``failing_rows`` counts the rows the screen would fail now (the
     outliers of a range, zero for the others, which describe the table as it
@@ -406,10 +415,13 @@ def screen_candidates(df: DataFrame, numeric: Sequence[str] | None = None, max_l
                F.struct(F.lit("valid_values").alias("screen_type"),
                         F.to_json(F.struct(F.col("__values").alias("valid_values"))).alias("arguments"),
                         zero.alias("failing_rows"))),
+        F.when(F.col("q1").isNull() & F.col("__values").isNull() & (non_null > 0) & (F.col("distinct_count") < non_null),
+               F.struct(F.lit("valid_values").alias("screen_type"), F.lit(None).cast("string").alias("arguments"),
+                        F.lit(None).cast("long").alias("failing_rows"))),
         F.when(F.col("q1").isNotNull(),
                F.struct(F.lit("range").alias("screen_type"), fences.alias("arguments"),
                         F.col("outlier_count").cast("long").alias("failing_rows"))),
     )
-    return p.select("column_name", F.explode(options).alias("__c")).where(F.col("__c").isNotNull()).select(
-        "column_name", "__c.screen_type", "__c.arguments", "__c.failing_rows"
+    return p.select("column_name", "distinct_count", F.explode(options).alias("__c")).where(F.col("__c").isNotNull()).select(
+        "column_name", "__c.screen_type", "__c.arguments", "__c.failing_rows", "distinct_count"
     )

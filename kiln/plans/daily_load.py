@@ -2,15 +2,20 @@
 
 Open audits above each entity's mark, screen the new windows, log events,
 close the audits with fact rows, stop if any new audit carries a Halt event,
-stage every completed audit not staged yet, and reload the customer
-dimension from the newest staged user audit.  Every write is a new snapshot
-or an idempotent partition overwrite, and the audits are closed last among
-the audit writes, so a run stopped after any write can be rerun and ends in
-the same tables.
+stage every completed audit not staged yet, and bring the customer dimension
+up to date with all staged users.
+
+The audits a run opens are recorded before anything else is written, and the
+record is cleared at the end.  A run stopped after any write is resumed by the
+next call, which screens, closes and stages the recorded audits; events already
+logged are not logged again.  A halted run stays on record too, so it halts again
+until its audits are released.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +40,30 @@ RUN_SCREENS = {
 }
 
 
-def run_daily_load(spark: SparkSession, wh: Warehouse, folder: ErpFolder, params: RunParameters = DEFAULTS) -> list[dict]:
-    """Run one load into ``wh``; return the audits it opened (ledger rows as dicts)."""
+#: The audits of a run that has not ended.
+CURRENT_RUN = "current_run"
+
+
+def run_daily_load(
+    spark: SparkSession, wh: Warehouse, folder: ErpFolder, params: RunParameters = DEFAULTS, released: Collection[int] = ()
+) -> list[dict]:
+    """Run one load into ``wh``, or end the one that was stopped; return its audits (ledger rows as dicts).
+
+    Audits with a Halt event are not staged unless ``released`` names them:
+    this run's own raise :class:`HaltedLoad`, older ones are passed over.
+    """
     ledger = wh.read_snapshot("audit_ledger", AUDIT)
-    opened = open_incremental_audits(spark, folder, ledger, params).collect()
+    stopped = wh.read_snapshot(CURRENT_RUN, AUDIT)
+    # One row per source entity.
+    opened = stopped.collect() if stopped is not None else []
+    if not opened:
+        opened = open_incremental_audits(spark, folder, ledger, params).collect()
+        if opened:
+            wh.write_snapshot(CURRENT_RUN, spark.createDataFrame([r.asDict() for r in opened], AUDIT))
     if opened:
-        new = spark.createDataFrame([r.asDict() for r in opened], AUDIT)
-        ledger = ledger.unionByName(new)
-        wh.write_snapshot("audit_ledger", ledger)
+        new = spark.createDataFrame([r.asDict() for r in opened], AUDIT).join(ledger.select("audit_key"), "audit_key", "left_anti")
+        if not new.isEmpty():
+            wh.write_snapshot("audit_ledger", ledger.unionByName(new))
 
     found = []
     for row in opened:
@@ -59,16 +80,18 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, folder: ErpFolder, params
             allfound = allfound.unionByName(f)
         log = wh.read_partitions("error_event_log", ERROR_EVENT)
         keys = [r["audit_key"] for r in opened]
-        wh.write_partitions("error_event_log", events_to_append(log, allfound, keys))
+        wh.append_partitions("error_event_log", events_to_append(log, allfound, keys))
 
     close_audits(wh, folder, params)
 
     events = wh.read_partitions("error_event_log", ERROR_EVENT)
     if opened:
         keys = spark.createDataFrame([(r["audit_key"],) for r in opened], "audit_key bigint")
-        raise_on_halt(events, keys)
+        raise_on_halt(events, keys.where(~F.col("audit_key").isin(list(released))))
 
-    ledger = wh.read_snapshot("audit_ledger", AUDIT)
+    halted = events.where((F.col("error_event_action") == "Halt") & ~F.col("audit_key").isin(list(released)))
+    ledger = wh.read_snapshot("audit_ledger", AUDIT).join(halted.select("audit_key").distinct(), "audit_key", "left_anti")
+    ledger = ledger.select(*AUDIT.fieldNames())
     # Each entity stages into its own tables, so the four run side by side.
     entities = (FISCAL_CALENDARS, PRODUCTS, USERS, ORDERS)
     staged = run_concurrently(*[
@@ -76,9 +99,13 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, folder: ErpFolder, params
     ])
     staged_users = staged[entities.index(USERS)]
 
-    batch = Q.latest_batch(staged_users, CUSTOMER_BATCH)
+    # The staged table has each user's newest accepted row, whenever its audit
+    # was completed; users that did not change get no new version.
+    batch = staged_users.where(F.col(CUSTOMER.record_id).isNotNull()).select(*CUSTOMER_BATCH)
     dim = wh.read_snapshot("dim_customer")
     write_dimension(wh, D.scd_merge(dim, batch, CUSTOMER, params.as_of.date()))
+    if opened:
+        wh.write_snapshot(CURRENT_RUN, spark.createDataFrame([], AUDIT))
     return [r.asDict() for r in opened]
 
 

@@ -151,7 +151,7 @@ def log_suite_events(spark: SparkSession, data_dir: str, job: str, found: DataFr
     wh = Warehouse.fresh(spark, job, seed_dir=data_dir)
     log = wh.read_partitions("error_event_log", ERROR_EVENT)
     found = found.cache()
-    wh.write_partitions("error_event_log", events_to_append(log, found, [FULL_REFRESH_AUDIT_KEY]))
+    wh.append_partitions("error_event_log", events_to_append(log, found, [FULL_REFRESH_AUDIT_KEY]))
     keys = found.select("audit_key").distinct()
     logged = wh.read_partitions("error_event_log", ERROR_EVENT).join(keys, "audit_key", "left_semi")
     found.unpersist()
@@ -187,11 +187,11 @@ def error_event_log_append(spark, data_dir, params: RunParameters = DEFAULTS):
     found = screen_whole_table(spark, data_dir, USERS, suites.users_screens(params.history_start, params.screen_as_of))
     wh = Warehouse.fresh(spark, "error_event_log_append", seed_dir=data_dir)
     log = wh.read_partitions("error_event_log", ERROR_EVENT)
-    wh.write_partitions("error_event_log", events_to_append(log, found, [FULL_REFRESH_AUDIT_KEY]))
+    wh.append_partitions("error_event_log", events_to_append(log, found, [FULL_REFRESH_AUDIT_KEY]))
     # Appending the same audit's events again adds nothing.
     again = events_to_append(wh.read_partitions("error_event_log", ERROR_EVENT), found, [FULL_REFRESH_AUDIT_KEY])
     if again.limit(1).count():
-        wh.write_partitions("error_event_log", again)
+        wh.append_partitions("error_event_log", again)
     return wh.read_partitions("error_event_log", ERROR_EVENT)
 
 

@@ -32,15 +32,18 @@ def stage_completed(
 
     All pending audits are staged in one pass (equal to staging them one by
     one, oldest first, since superseding keeps the newest audit's row).  The
-    new table and the list of staged audits are written together as one
-    snapshot, so a rerun after a stop starts again from the last complete
-    one and ends in the same table.
+    new table is written first and the list of staged audits after it; a rerun
+    after a stop between the two leaves out the audits that the table holds.
     """
     name = f"staging_{source.table}"
     staged = wh.read_snapshot(name)
     done = wh.read_snapshot(f"{name}_{STAGED_AUDITS}", "audit_key bigint")
     completed = A.audits_of(ledger, source.entity_key, [A.COMPLETED])
     pending = completed if done is None else completed.join(done, "audit_key", "left_anti")
+    if staged is not None:
+        # Audits whose rows were written just before a stop are in the table
+        # but not yet in the list.
+        pending = pending.join(staged.select("audit_key").distinct(), "audit_key", "left_anti")
     # Pending audits are ledger rows: fetched once, then reused without rescans.
     pending = local_copy(spark, pending)
     if pending.isEmpty() and staged is not None:

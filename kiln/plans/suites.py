@@ -96,51 +96,37 @@ def _code_mismatch(code_col: str, text_col: str, labels: list[str], start: int =
     return " OR ".join(f"({code_col} = {i} AND {text_col} <> '{v}')" for i, v in enumerate(labels, start=start))
 
 
+REQUIRED = [
+    "id", "date", "day_of_week", "week_day_number", "fiscal_year", "fiscal_qtr", "fiscal_period", "fiscal_week",
+    "is_first_day_fiscal_period", "iso_year", "iso_qtr", "iso_month", "iso_week",
+]
+LIMITS = {
+    "week_day_number": (1, 7), "fiscal_qtr": (1, 4), "fiscal_period": (1, 12), "fiscal_week": (0, 52),
+    "iso_qtr": (1, 4), "iso_month": (1, 12), "iso_week": (1, 53),
+}
+HOLIDAY_MONTHS = {"NewYrs": 1, "Mem": 5, "Indep": 7, "Lab": 9, "ThanksG": 11, "Chr": 12}
+HOLIDAY_DAYS = {"Easter": "Sunday", "ThanksG": "Thursday"}
+
+
 def fiscal_calendar_screens() -> list[S.Screen]:
-    """The 39 screens of the fiscal calendar: 13 not-null, 8 association,
-    7 range, 3 custom, and 2 each of valid-values, exact-length, unique and
-    aggregate."""
-    month_of = {"Chr": 12, "NewYrs": 1, "Mem": 5, "Indep": 7, "Lab": 9, "ThanksG": 11}
-    return [
-        S.association("holiday", "Chr", "iso_month", month_of["Chr"]),
-        S.not_null("date"),
-        S.unique("date"),
-        S.not_null("day_of_week"),
-        S.valid_values("day_of_week", DAY_NAMES),
-        S.association("holiday", "Easter", "day_of_week", "Sunday"),
-        S.range_("fiscal_period", 1, 12),
-        S.not_null("fiscal_period"),
-        S.range_("fiscal_qtr", 1, 4),
-        S.not_null("fiscal_qtr"),
-        S.range_("fiscal_week", 0, 52),
-        S.not_null("fiscal_week"),
-        S.exact_length("fiscal_year", 4),
-        S.not_null("fiscal_year"),
+    """The screens of the fiscal calendar: rules of single columns, of holidays, and of whole years."""
+    columns = [S.not_null(c) for c in REQUIRED]
+    columns += [S.range_(c, low, high) for c, (low, high) in LIMITS.items()]
+    columns += [S.exact_length(c, 4) for c in ("fiscal_year", "iso_year")]
+    columns += [S.unique(c) for c in ("id", "date")]
+    columns += [S.valid_values("day_of_week", DAY_NAMES), S.valid_values("holiday", HOLIDAY_CODES)]
+    holidays = [S.association("holiday", h, "iso_month", month) for h, month in HOLIDAY_MONTHS.items()]
+    holidays += [S.association("holiday", h, "day_of_week", day) for h, day in HOLIDAY_DAYS.items()]
+    wrong_day = _code_mismatch("week_day_number", "day_of_week", DAY_NAMES)
+    codes = [
         S.custom("hol_ind", "hol_ind_matches_holiday", "(hol_ind = 0) <> (holiday IS NULL)"),
         S.custom("hol_ind", "hol_ind_correct_days", _code_mismatch("hol_ind", "holiday", HOLIDAY_CODES)),
-        S.valid_values("holiday", HOLIDAY_CODES),
-        S.not_null("id"),
-        S.unique("id"),
-        S.association("holiday", "Indep", "iso_month", month_of["Indep"]),
-        S.not_null("is_first_day_fiscal_period"),
+        S.custom("week_day_number", "week_day_number_correct_day", f"({wrong_day})"),
+    ]
+    years = [
+        S.custom_aggregate("hol_ind", "holiday_sum", holiday_sum_violations, ["fiscal_year"]),
         S.custom_aggregate(
             "is_first_day_fiscal_period", "is_first_day_fiscal_period_12_per_year", first_day_count_violations, ["fiscal_year"]
         ),
-        S.range_("iso_month", 1, 12),
-        S.not_null("iso_month"),
-        S.range_("iso_qtr", 1, 4),
-        S.not_null("iso_qtr"),
-        S.range_("iso_week", 1, 53),
-        S.not_null("iso_week"),
-        S.exact_length("iso_year", 4),
-        S.not_null("iso_year"),
-        S.association("holiday", "Lab", "iso_month", month_of["Lab"]),
-        S.association("holiday", "Mem", "iso_month", month_of["Mem"]),
-        S.association("holiday", "NewYrs", "iso_month", month_of["NewYrs"]),
-        S.custom_aggregate("hol_ind", "holiday_sum", holiday_sum_violations, ["fiscal_year"]),
-        S.association("holiday", "ThanksG", "iso_month", month_of["ThanksG"]),
-        S.association("holiday", "ThanksG", "day_of_week", "Thursday"),
-        S.range_("week_day_number", 1, 7),
-        S.custom("week_day_number", "week_day_number_correct_day", "(" + _code_mismatch("week_day_number", "day_of_week", DAY_NAMES) + ")"),
-        S.not_null("week_day_number"),
     ]
+    return columns + holidays + codes + years

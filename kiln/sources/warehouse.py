@@ -5,9 +5,9 @@ kept as numbered snapshots (``<table>/v=000001`` …).  A snapshot counts once
 Spark's committer has written its ``_SUCCESS`` marker; readers take the
 newest complete one, so a load stopped in the middle of a write leaves the
 previous state readable and a rerun writes the next number.  Append-only
-tables (error events) are partitioned by ``audit_key`` and written with
-dynamic partition overwrite, so writing an audit's events again replaces
-them instead of doubling them.
+tables are partitioned by ``audit_key``.  Error events are appended after those
+already logged have been left out; tables that hold one batch per audit are
+written with dynamic partition overwrite, so writing a batch again replaces it.
 
 A warehouse may be *seeded* from a folder of existing tables: until the load
 writes its own snapshot of a table, the seed's copy is its state.
@@ -138,6 +138,10 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def append_partitions(self, name: str, df: DataFrame, partition_col: str = "audit_key") -> None:
+        """Add rows to the partitions present in ``df``; rows stored before stay."""
+        df.write.mode("append").partitionBy(partition_col).parquet(self.path(name))
+
     def read_partitions(self, name: str, schema: T.StructType) -> DataFrame:
         """All written partitions of ``name`` (empty when none), with the seed's rows."""
         parts = None

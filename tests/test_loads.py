@@ -108,3 +108,71 @@ def test_halt_event_stops_the_load_before_staging(spark, monkeypatch):
         daily_load.run_daily_load(spark, wh, erp)
     assert not wh.has_snapshot("staging_erp_users") and not wh.has_snapshot("dim_customer")
     assert wh.has_snapshot("audit_fact")
+    # The next call halts again; once released, the audit is staged.
+    with pytest.raises(HaltedLoad) as halted:
+        daily_load.run_daily_load(spark, wh, erp)
+    opened = daily_load.run_daily_load(spark, wh, erp, released=halted.value.audit_keys)
+    assert set(halted.value.audit_keys) <= {r["audit_key"] for r in opened}
+    old = duck(folder).execute("SELECT DISTINCT audit_key FROM error_event_log WHERE error_event_action = 'Halt'").fetchall()
+    staged = wh.read_snapshot("staging_erp_orders")
+    assert staged.where(F.col("audit_key").isin([r[0] for r in old])).count() == 0
+
+
+class Stopped(RuntimeError):
+    pass
+
+
+def _load_state(wh):
+    events = wh.read_partitions("error_event_log", ERROR_EVENT).select(*EVENT_COLUMNS)
+    tables = {"events": events, "ledger": wh.read_snapshot("audit_ledger", AUDIT)}
+    for name in ("staging_erp_users", "staging_erp_orders", "dim_customer"):
+        table = wh.read_snapshot(name)
+        tables[name] = table.drop(*[c for c in table.columns if c.endswith("_key") and c != "audit_key"])
+    return {name: sorted(map(str, df.collect())) for name, df in tables.items()}
+
+
+def test_stopped_load_ends_like_an_unbroken_one(spark, monkeypatch):
+    folder = scale_dir("sf0.001")
+    erp = ErpFolder(spark, folder)
+    whole = Warehouse.fresh(spark, "test-whole", seed_dir=folder)
+    daily_load.run_daily_load(spark, whole, erp)
+    expected = _load_state(whole)
+    users = whole.read_snapshot("staging_erp_users").where("id IS NOT NULL").select("id").distinct().count()
+    assert whole.read_snapshot("dim_customer").select("id").distinct().count() == users
+    # One warehouse is stopped again and again, each time one write later.
+    wh = Warehouse.fresh(spark, "test-stopped", seed_dir=folder)
+    left = {"writes": 0}
+
+    def stopping(write):
+        def run(self, *args, **kwargs):
+            if left["writes"] <= 0:
+                raise Stopped
+            left["writes"] -= 1
+            return write(self, *args, **kwargs)
+
+        return run
+
+    for name in ("write_snapshot", "append_partitions", "write_partitions"):
+        monkeypatch.setattr(Warehouse, name, stopping(getattr(Warehouse, name)))
+    opened = None
+    for writes in range(1, 40):
+        left["writes"] = writes
+        try:
+            opened = daily_load.run_daily_load(spark, wh, erp)
+            break
+        except Stopped:
+            continue
+    assert opened and _load_state(wh) == expected
+
+
+def test_two_suites_under_one_audit_stay_logged(spark):
+    from kiln.operators.events import events_to_append
+
+    wh = Warehouse.fresh(spark, "test-suites")
+    columns = "audit_key long, screen_name string, error_subject string, record_identifier string, error_event_action string"
+    for screen in ("A", "B", "A"):
+        found = spark.createDataFrame([(5, screen, "ID", str(k), "Flag") for k in range(3)], columns)
+        log = wh.read_partitions("error_event_log", ERROR_EVENT)
+        wh.append_partitions("error_event_log", events_to_append(log, found, [5]))
+    rows = wh.read_partitions("error_event_log", ERROR_EVENT).collect()
+    assert len(rows) == 6 == len({r.error_event_key for r in rows})

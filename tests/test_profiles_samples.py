@@ -76,6 +76,11 @@ def test_bernoulli_sample_rate_and_repeatability(spark):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # So do other files, in another order, and repeated rows are drawn one by one.
+    moved = orders.repartition(3, "quantity").sortWithinPartitions("status")
+    assert sorted(map(str, P.sample_bernoulli(moved, 7).collect())) == sorted(map(str, a.collect()))
+    same = spark.range(20_000).select(F.lit("x").alias("v"))
+    assert abs(P.sample_bernoulli(same, 1, 0.1).count() - 2000) < 5 * math.sqrt(1800)
     everything = set(map(tuple, orders.collect()))
     assert all(tuple(r) in everything for r in a.collect())
 
@@ -126,7 +131,10 @@ def test_screen_candidates_round_trip(spark):
     kinds = {(r["column_name"], r["screen_type"]) for r in cands}
     assert ("id", "not_null") in kinds and ("channel", "valid_values") in kinds and ("quantity", "range") in kinds
     window = orders.withColumn("audit_key", F.lit(1).cast("long"))
+    assert any(r["arguments"] is None and r["distinct_count"] > 20 for r in cands)
     for r in cands:
+        if r["arguments"] is None:
+            continue
         args = json.loads(r["arguments"])
         c = r["column_name"]
         if r["screen_type"] == "not_null":
