@@ -27,9 +27,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = shingle_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Each row is a document of its own, so copies that repeat an id leave one row
+    and different texts under one id all stay.  Null ids come last in a group.
+    """
+    with Scratch(spark) as scratch:
+        rows = scratch.store(docs.withColumn("row", F.monotonically_increasing_id()))
+        groups = shingle_components(rows, id_col="row").join(rows.select("row", "doc_id"), "row")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+        kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+        return scratch.result(rows.join(kept, "row", "left_semi").drop("row"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
