@@ -55,6 +55,15 @@ def test_scores_against_word_counts(spark):
     assert 0.001 < sum(10**r.score for r in both.collect()) <= 1
 
 
+def test_scores_know_the_words_before(spark):
+    sentence = "one two three four five six seven eight"
+    rows = [(k, sentence, "xx", True) for k in range(3)]
+    rows += [(600, sentence, "xx", False), (601, "five two eight one seven four three six", "xx", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, train boolean")
+    score = {r.doc_id: r.score for r in text_scores(docs, F.col("train")).collect()}
+    assert score[600] > score[601] + 3
+
+
 def test_pieces_encode_like_whole_texts():
     with open(default_tokenizer(), encoding="utf-8") as f:
         encoder = Encoder(f.read())
