@@ -64,6 +64,17 @@ def test_scores_know_the_words_before(spark):
     assert score[600] > score[601] + 3
 
 
+def test_scores_know_rare_languages(spark):
+    rng = random.Random(3)
+    rows = [(k, " ".join(rng.choices(["ka", "ro", "mi"], k=8)), "xx", True) for k in range(400)]
+    # Two of 402 training rows, far less than a hundredth.
+    rows += [(500 + k, "five six seven eight", "yy", True) for k in range(2)]
+    rows += [(602, "seven", "yy", False), (603, "seven", "xx", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, train boolean")
+    score = {r.doc_id: r.score for r in text_scores(docs, F.col("train")).where("doc_id >= 600").collect()}
+    assert score[602] > score[603] + 0.5
+
+
 def test_pieces_encode_like_whole_texts():
     with open(default_tokenizer(), encoding="utf-8") as f:
         encoder = Encoder(f.read())
