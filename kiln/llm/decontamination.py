@@ -8,7 +8,7 @@ replaced words are found too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,17 +18,27 @@ from pyspark.sql import functions as F
 
 from kiln.llm.common import WordHashes, mix, table, window_hashes, words_of
 
-#: Six words each; replaced words fall on zeros of one mask or another.
+#: Six words each; two replaced words among 11 to 13 leave one of them whole.
 MASKS = ("111111", "11011011", "1100110011", "101101101", "1110000111")
+#: Four of five words each, whichever is replaced.  Where at most a fifth of the
+#: words is replaced, some five neighbours hold one replaced word or none.
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
 #: Benchmark words held by a task at once; more items are searched in further passes.
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
 
 
-def _seeds(hashes: np.ndarray, masks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def masks_for(size: int) -> tuple[str, ...]:
+    """Masks that find ``size`` words of which a fifth may be replaced."""
+    if size < 5:
+        return ("1" * size,)
+    return MASKS if 11 <= size <= 13 else SHORT_MASKS
+
+
+def _seeds(hashes: np.ndarray, masks: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     """Seed hashes and their first words' positions."""
     found = [window_hashes(hashes, [k for k, c in enumerate(m) if c == "1"]) for m in masks]
-    salted = [mix(h + np.uint64(k)) for k, h in enumerate(found)]
+    salted = [mix(h + np.uint64(int(m, 2))) for m, h in zip(masks, found)]
     return np.concatenate(salted), np.concatenate([np.arange(len(h)) for h in found])
 
 
@@ -41,10 +51,9 @@ class Passages:
         words = [hashes.of(words_of(t)) for t in items.text]
         kept = [(i, w) for i, w in zip(items.item_id, words) if len(w) >= least_words]
         self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
-        # Items too short for a mask are looked up whole.
-        short = sorted({len(w) for w in self.words if len(w) < len(MASKS[0])})
-        self.masks = [*MASKS, *("1" * n for n in short)]
-        seeds = [_seeds(w, self.masks) for w in self.words]
+        masks = [masks_for(min(window, len(w))) for w in self.words]
+        self.masks = sorted({m for own in masks for m in own})
+        seeds = [_seeds(w, m) for w, m in zip(self.words, masks)]
         seed = np.concatenate([s for s, _ in seeds]) if seeds else np.empty(0, np.uint64)
         order = np.argsort(seed, kind="stable")
         self.seed = seed[order]
@@ -59,6 +68,8 @@ class Passages:
 
     def overlaps(self, own: np.ndarray) -> list[dict]:
         """Stretches of a document's words that agree with an item."""
+        if not self.masks:
+            return []
         seed, at = _seeds(own, self.masks)
         likely = np.flatnonzero(self.maybe[self._spot(seed)])
         low, high = (np.searchsorted(self.seed, seed[likely], side) for side in ("left", "right"))
@@ -100,10 +111,12 @@ def overlap_columns(
 
     An overlap is a stretch in which ``percent`` of any ``window`` neighbouring
     words (of all words, in shorter items) equal the item's at the same
-    distance.  Items of fewer than ``least_words`` words are everyday phrases
+    distance; ``percent`` must be at least 80, for which the search is built.  Items of fewer than ``least_words`` words are everyday phrases
     and are not searched; null and empty texts overlap with nothing.  Equal
     items are reported under their smallest id.
     """
+    if percent < 80:
+        raise ValueError("the seeds need a similarity of 80 % or more")
     items = benchmark.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text"))
     items = items.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     words = items.agg(F.sum(F.length("text") / 2)).first()[0] or 0

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from kiln.llm.decontamination import overlaps, without_overlaps
+from kiln.llm.decontamination import masks_for, overlaps, without_overlaps
 from kiln.llm.line_dedup import without_repeated_lines
 from kiln.llm.mixing import mix_counts, mixed
 from kiln.llm.reply_examples import reply_examples, turns_of, trainable
@@ -31,6 +32,20 @@ def test_overlaps_survive_replaced_words_and_spare_clean_texts(spark):
     assert without_overlaps(docs, bench.limit(0)).count() == 7
 
 
+def test_seeds_find_every_pattern_of_replaced_words(spark):
+    for size in range(1, 21):
+        seeds = [{k + at for k, c in enumerate(m) if c == "1"} for m in masks_for(size) for at in range(size - len(m) + 1)]
+        for replaced in combinations(range(size), size // 5):
+            assert any(seed.isdisjoint(replaced) for seed in seeds), (size, replaced)
+    words = ITEM.split()
+    bench = spark.createDataFrame([(n, " ".join(words[:n])) for n in (5, 7, 10)], "item_id long, text string")
+    for n, replaced in ((5, [2]), (7, [3]), (10, [3, 6])):
+        text = " ".join("zzz" if k in replaced else w for k, w in enumerate(words[:n]))
+        docs = spark.createDataFrame([(1, f"before it {text} after it")], "doc_id long, text string")
+        found = {(r.item_id, r.start_word, r.n_equal) for r in overlaps(docs, bench.where(f"item_id = {n}")).collect()}
+        assert found == {(n, 2, n - len(replaced))}
+
+
 def test_mix_follows_targets(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"),
