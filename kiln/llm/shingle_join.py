@@ -111,7 +111,9 @@ def shingle_components(
 ) -> DataFrame:
     """``(id, n_shingles, component_id)`` for each row of ``docs``.
 
-    ``component_id`` is the smallest id reachable by links.  Texts that are
+    ``component_id`` is the smallest id reachable by links.  Only components are
+    returned, neither links nor their number: documents already in one component
+    are not compared again.  Texts that are
     null or hold no word have an empty set and link with nothing.  Rows with a
     null id are returned without a component.  Rows that repeat an id are kept
     and count as one node.  Other columns are not looked at.  ``percent`` must
