@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def open_file(path: str, mode: str):
+    """A file of the shared folder, given as a URI, to write anew (``w``) or read (``r``)."""
+    store, inner = fs.FileSystem.from_uri(path)
+    if mode == "r":
+        return store.open_input_file(inner)
+    store.create_dir(inner.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(inner, compression=None)
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Lower-case words (only A-Z are lowered), split at ASCII white space."""
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []

@@ -19,13 +19,12 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kiln.llm.common import CACHE_ENTRIES, Scratch, table
+from kiln.llm.common import CACHE_ENTRIES, Scratch, open_file, table
 
 #: Magic numbers of skippable frames and of a seek table's last bytes.
 IDS_MAGIC, SEEK_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -122,14 +121,6 @@ class TokenFile:
         return self.at(self.position[doc_id])
 
 
-def _opened(path: str, mode: str):
-    store, inner = fs.FileSystem.from_uri(path)
-    if mode == "r":
-        return store.open_input_file(inner)
-    store.create_dir(inner.rpartition("/")[0], recursive=True)
-    return store.open_output_stream(inner, compression=None)  # the frames are compressed already
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -154,7 +145,7 @@ def write_token_files(
         for batch in batches:
             for doc_id, known, text in zip(batch.id, batch.known, batch.text):
                 if writer is None:
-                    encoder, out = Encoder(tokenizer.value), _opened(path, "w")
+                    encoder, out = Encoder(tokenizer.value), open_file(path, "w")
                     writer = TokenFileWriter(out, width)
                 tokens = np.frombuffer(encoder.encode(text) + end, "<u4")
                 writer.add(int(doc_id) if known else None, tokens)
@@ -180,7 +171,7 @@ def token_digests(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start in zip(batch.path, batch.start):
-                with _opened(path, "r") as f:
+                with open_file(path, "r") as f:
                     file = TokenFile(f)
                     rows = []
                     for k, doc_id in enumerate(file.ids.tolist()):
