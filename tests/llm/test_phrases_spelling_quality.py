@@ -50,6 +50,7 @@ def searched_phrases(rows, least, longest, top):
 @pytest.mark.parametrize("top, shard", [(2000, 1 << 21), (7, 50)])
 def test_collocations_equal_a_full_count(spark, monkeypatch, top, shard):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard)
+    monkeypatch.setattr(phrases, "PART_WORDS", 10 * shard)
     rng = np.random.default_rng(3)
     # Made-up words; runs of one word overlap themselves.
     texts = [" ".join(rng.choice(["Ab", "cd", "é", "x.", "y,", "\tz", "z"], rng.integers(0, 60))) for _ in range(60)]
@@ -60,11 +61,9 @@ def test_collocations_equal_a_full_count(spark, monkeypatch, top, shard):
 
 
 def test_collocation_scores_pass_64_bits(spark):
-    big = 4 * 10**12
-    row = spark.range(1).select(phrases.lowest_cut(
-        F.lit(big), F.lit(9 * big), F.array(F.lit(big + 7), F.lit(big + 7)), F.array(F.lit(big + 1), F.lit(big + 1))
-    ).alias("cut")).first().cut
-    assert row.score == 1000 * big * 9 * big // ((big + 7) * (big + 1)) and row.k == 0
+    a, n, left, right = 4 * 10**12, 36 * 10**12, 4 * 10**12 + 7, 4 * 10**12 + 1
+    row = spark.range(1).select(phrases.cut_score(*map(F.lit, (a, n, left, right))).alias("score")).first()
+    assert row.score == 1000 * a * n // (left * right)
 
 
 def test_collocations_of_nothing(spark):
