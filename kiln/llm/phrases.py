@@ -12,6 +12,7 @@ learn which ones may be frequent, and then send only those in full to be summed.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -82,28 +83,42 @@ class Direction:
         self.before, self.size = before, len(before)
 
     @cached_property
-    def seen(self) -> np.ndarray:
-        """Sorted ``word * size + row`` of all rows: a place in it is the row that a step back in the text leads to."""
-        return np.sort(self.before.astype(np.int64) * self.size + np.arange(self.size))
+    def step(self) -> np.ndarray:
+        """The row that one word back in the text leads to, from each row."""
+        rows = sorted_places(self.before.astype(np.uint64))[1]
+        out = np.empty(self.size, np.int64)
+        out[rows] = np.arange(self.size)
+        return out
+
+    @cached_property
+    def first_word(self) -> np.ndarray:
+        """The word that starts each row, and -1 after the last."""
+        return np.append(np.sort(self.before), -1)
 
     def extend(self, low: np.ndarray, mirror: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All phrases with one more word in front of the given ones.
+        """All phrases with one more word in front of the given ones, in the order of their rows.
 
         ``low`` and ``n`` are the phrases' intervals of rows, ``mirror`` starts
         the same phrases' intervals in the other direction.  Returns the extended
         phrase's place in the input, the word, and ``low``, ``mirror`` and ``n`` of the new ones.
         """
-        owner = np.repeat(np.arange(len(low)), n)
-        row = np.arange(len(owner)) + np.repeat(low - np.cumsum(n) + n, n)
-        found = np.sort(owner * self.size + self.before[row])
-        first = np.flatnonzero(np.diff(found, prepend=-1))
-        count = np.diff(first, append=len(found))
-        owner, word = np.divmod(found[first], self.size)
+        inside = np.cumsum(n) - n
+        owners = np.repeat(np.arange(len(low)), n)
+        owner = np.full(self.size + 1, -1)
+        owner[self.step[np.arange(len(owners)) + (low - inside)[owners]]] = owners
+        # A new interval starts where the old phrase or the word in front changes.
+        start = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(self.first_word, prepend=-1) != 0))
+        count = np.diff(start, append=self.size + 1)
+        used = owner[start] >= 0
+        start, count, owner = start[used], count[used], owner[start[used]]
         # The other direction sorts a phrase's rows by this very word.
-        mirror = mirror[owner] + first - (np.cumsum(n) - n)[owner]
+        owned, place = sorted_places(owner.astype(np.uint64))
+        owned = owned.astype(np.int64)
+        other = np.empty(len(start), np.int64)
+        other[place] = mirror[owned] + np.cumsum(count[place]) - count[place] - inside[owned]
+        word = self.first_word[start]
         real = word > 0
-        owner, word = owner[real], word[real]
-        return owner, word, np.searchsorted(self.seen, word * self.size + low[owner]), mirror[real], count[real]
+        return owner[real], word[real], start[real], other[real], count[real]
 
 
 @dataclass
@@ -159,7 +174,10 @@ class ShardIndex:
         """Phrases of one more word whose first words and last words are both known."""
         tail, word, low, back, n = self.forward.extend(known.low, known.back, known.n)
         head, _, _, right, _ = self.backward.extend(known.back, known.low, known.n)
-        _, a, b = np.intersect1d(low, right, assume_unique=True, return_indices=True)
+        met = np.full(self.forward.size, -1)
+        met[right] = np.arange(len(right))
+        a = np.flatnonzero(met[low] >= 0)
+        b = met[low[a]]
         tail, name = tail[a], mix(known.name[head[b]] * np.uint64(0x9E3779B97F4A7C15) + known.name[tail[a]])
         return Phrases(low[a], back[a], n[a], name, np.column_stack([word[a], known.words[tail]]))
 
@@ -264,13 +282,28 @@ def counted_phrases(docs: DataFrame, least_count: int, longest: int, scratch: Sc
             ]))
             index = ShardIndex.read(lang, f"{folder}/{name}")
             for found in index.phrases(longest, wanted, parts):
-                yield pd.DataFrame({"lang": lang, "phrase": index.texts(found), "n": found.n})
+                slot, place = sorted_places(slots(found.name, parts))
+                part = (slot >> np.uint64(32)).astype(np.int64)
+                first = np.flatnonzero(np.diff(part, prepend=-1))
+                yield pd.DataFrame({
+                    "part": part[first], "lang": lang,
+                    "phrases": [b"\n".join(x) for x in np.split(index.texts(found)[place], first[1:])],
+                    "counts": [x.tobytes() for x in np.split(found.n[place], first[1:])],
+                })
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        total: Counter[bytes] = Counter()
+        for phrases, counts in zip(rows.phrases, rows.counts):
+            for phrase, n in zip(phrases.split(b"\n"), np.frombuffer(counts, np.int64).tolist()):
+                total[phrase] += n
+        found = [(rows.lang.iat[0], phrase, n) for phrase, n in total.items() if n >= least_count]
+        return pd.DataFrame(found, columns=["lang", "phrase", "a"])
 
     spread = max(1, n_shards)
     offers = shards.repartition(spread, "shard").mapInPandas(offered, "part long, shard string, lang string, names binary, counts binary")
     kept = scratch.store(offers.groupBy("part").applyInPandas(frequent, "part long, shard string, lang string, names binary"))
-    found = kept.repartition(spread, "shard").sortWithinPartitions("shard").mapInPandas(sent, "lang string, phrase binary, n long")
-    counts = found.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least_count)
+    found = kept.repartition(spread, "shard").sortWithinPartitions("shard").mapInPandas(sent, "part long, lang string, phrases binary, counts binary")
+    counts = found.groupBy("part", "lang").applyInPandas(summed, "lang string, phrase binary, a long")
     return scratch.store(counts.withColumn("phrase", F.col("phrase").cast("string"))), shards.groupBy("lang").agg(F.sum("n").alias("n"))
 
 

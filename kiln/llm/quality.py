@@ -90,7 +90,7 @@ def fitted(
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows_per_label: int = 3000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows_per_label: int = 2000
 ) -> QualityModel:
     """Fit on about ``rows_per_label`` rows of ``labels`` for each of the labels 0 and 1, chosen by a hash of their ids.
 
