@@ -8,12 +8,13 @@ fetches the end of a file and then only the frames of the documents it wants.
 
 from __future__ import annotations
 
+import itertools
 import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,11 @@ from kiln.llm.common import CACHE_ENTRIES, Scratch, open_file, table
 #: Magic numbers of skippable frames and of a seek table's last bytes.
 IDS_MAGIC, SEEK_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
+#: Texts whose new words are encoded together.
+TEXTS = 256
 
 
-class Encoder(dict):
+class Encoder:
     """Token ids, as little-endian 32-bit integers, of whole texts.
 
     Byte-level BPE never merges across a single space between two other
@@ -40,28 +43,37 @@ class Encoder(dict):
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise LookupError("spaces next to other white space are encoded together")
-        value = self[piece] = self.whole(" " + piece)
-        return value
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        first, *rest = text.split(" ")
-        if not first or first[-1].isspace():
-            return self.whole(text)
-        try:
-            return self.whole(first) + b"".join(map(self.__getitem__, rest))
-        except LookupError:
-            return self.whole(text)
+        self.known: dict[str, bytes] = {}
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; null and empty texts have none."""
+        for some in itertools.batched(texts, TEXTS):
+            if len(self.known) > CACHE_ENTRIES:
+                self.known.clear()
+            starts, rests, new = [], [], set()
+            for text in some:
+                first, *rest = (text or "").split(" ")
+                unknown = set(rest).difference(self.known)
+                # Spaces next to other white space are encoded together.
+                if first[-1:].isspace() or (rest and not first) or any(not x or x[0].isspace() or x[-1].isspace() for x in unknown):
+                    first, rest = text, []
+                else:
+                    new |= unknown
+                starts.append(first)
+                rests.append(rest)
+            words = list(new)
+            self.known.update(zip(words, self.whole([" " + word for word in words])))
+            for start, rest in zip(self.whole(starts), rests):
+                yield start + b"".join(map(self.known.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a worker process, with the words it knows."""
+    return Encoder(tokenizer)
 
 
 class TokenFileWriter:
@@ -140,14 +152,14 @@ def write_token_files(
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, encoder, total, writer = TaskContext.get().partitionId(), None, 0, None
+        part, total, writer = TaskContext.get().partitionId(), 0, None
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.zst"
         for batch in batches:
-            for doc_id, known, text in zip(batch.id, batch.known, batch.text):
+            for doc_id, known, ids in zip(batch.id, batch.known, encoder_of(tokenizer.value).encode(batch.text)):
                 if writer is None:
-                    encoder, out = Encoder(tokenizer.value), open_file(path, "w")
+                    out = open_file(path, "w")
                     writer = TokenFileWriter(out, width)
-                tokens = np.frombuffer(encoder.encode(text) + end, "<u4")
+                tokens = np.frombuffer(ids + end, "<u4")
                 writer.add(int(doc_id) if known else None, tokens)
                 total += len(tokens)
         if writer:

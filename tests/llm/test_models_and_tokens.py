@@ -79,9 +79,8 @@ def test_pieces_encode_like_whole_texts():
     with open(default_tokenizer(), encoding="utf-8") as f:
         encoder = Encoder(f.read())
     texts = ["one two", " lead", "trail ", "two  blanks", "it's 's a b c\n d", "a\n\nb c", "é ß 数 字", "x" * 5000 + " y", " ", "don 't <|endoftext|> x"]
-    for text in texts * 2:
-        assert encoder.encode(text) == encoder.whole(text)
-    assert encoder.encode(None) == encoder.encode("") == b""
+    assert list(encoder.encode(texts * 200)) == encoder.whole(texts) * 200
+    assert list(encoder.encode([None, ""])) == [b"", b""]
 
 
 def test_token_file_reads_one_document_and_notices_damage():
