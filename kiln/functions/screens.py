@@ -4,6 +4,8 @@ A screen selects the *failing* rows of an audit window.  A predicate that is
 null passes, so nulls pass every screen but ``not_null`` unless a custom rule
 tests for them.  Each constructor returns a :class:`Screen`; the suite runner
 in :mod:`kiln.operators.screening` evaluates all of them in one pass.
+``screen_name`` replaces the last part of a screen's logged name, so several
+screens of one type (a warning limit and a rejecting one) can watch one column.
 
 Three shapes exist:
 
@@ -60,80 +62,84 @@ def _c(name: str) -> Column:
 
 # -- column screens ------------------------------------------------------------
 
-def not_null(column: str, action: str | None = None, audit_level: bool = False) -> Screen:
+def not_null(column: str, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails a null value; empty and blank text pass."""
-    return Screen(column, "NULL", lambda: _c(column).isNull(), action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "NULL", lambda: _c(column).isNull(), action=action, audit_level=audit_level)
 
 
-def unique(column: str, action: str | None = None, audit_level: bool = False) -> Screen:
+def unique(column: str, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails a value that occurs in more than one row of the whole table."""
-    return Screen(column, "UNIQUE", unique=True, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "UNIQUE", unique=True, action=action, audit_level=audit_level)
 
 
 def valid_values(
-    column: str, values: Sequence, value_type: str | None = None, action: str | None = None, audit_level: bool = False
+    column: str, values: Sequence, value_type: str | None = None, action: str | None = None, audit_level: bool = False,
+    screen_name: str | None = None,
 ) -> Screen:
     """Fails a non-null value outside ``values`` (compared exactly)."""
     listed = [typed_literal(v, value_type) for v in values if v is not None]
     return Screen(
-        column, "VALID_VALUES", lambda: _c(column).isNotNull() & ~_c(column).isin(*listed),
+        column, screen_name or "VALID_VALUES", lambda: _c(column).isNotNull() & ~_c(column).isin(*listed),
         action=action, audit_level=audit_level,
     )
 
 
 def blacklist(
-    column: str, values: Sequence, value_type: str | None = None, action: str | None = None, audit_level: bool = False
+    column: str, values: Sequence, value_type: str | None = None, action: str | None = None, audit_level: bool = False,
+    screen_name: str | None = None,
 ) -> Screen:
     """Fails a value in the forbidden list."""
     listed = [typed_literal(v, value_type) for v in values if v is not None]
-    return Screen(column, "BLACKLIST", lambda: _c(column).isin(*listed), action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "BLACKLIST", lambda: _c(column).isin(*listed), action=action, audit_level=audit_level)
 
 
 def range_(
-    column: str, start, end, cast_as: str | None = None, action: str | None = None, audit_level: bool = False
+    column: str, start, end, cast_as: str | None = None, action: str | None = None, audit_level: bool = False,
+    screen_name: str | None = None,
 ) -> Screen:
     """Fails a value outside ``[start, end]``; both ends pass."""
     def pred():
         c = _c(column).cast(cast_as) if cast_as else _c(column)
         return ~c.between(typed_literal(start, cast_as), typed_literal(end, cast_as))
-    return Screen(column, "RANGE", pred, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "RANGE", pred, action=action, audit_level=audit_level)
 
 
-def values_at_least(column: str, provided_value, action: str | None = None, audit_level: bool = False) -> Screen:
+def values_at_least(column: str, provided_value, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails a value strictly below ``provided_value``."""
-    return Screen(column, "VALUES_AT_LEAST", lambda: _c(column) < F.lit(provided_value), action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "VALUES_AT_LEAST", lambda: _c(column) < F.lit(provided_value), action=action, audit_level=audit_level)
 
 
 def _length(column: str) -> Column:
     return F.length(_c(column).cast("string"))
 
 
-def exact_length(column: str, length_value: int, action: str | None = None, audit_level: bool = False) -> Screen:
+def exact_length(column: str, length_value: int, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails when the value written as text does not have ``length_value`` characters."""
-    return Screen(column, "LENGTH_VALUE", lambda: _length(column) != length_value, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "LENGTH_VALUE", lambda: _length(column) != length_value, action=action, audit_level=audit_level)
 
 
-def min_length(column: str, length_value: int, action: str | None = None, audit_level: bool = False) -> Screen:
+def min_length(column: str, length_value: int, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails text shorter than ``length_value`` characters (code points)."""
-    return Screen(column, "LENGTH_VALUE", lambda: _length(column) < length_value, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "LENGTH_VALUE", lambda: _length(column) < length_value, action=action, audit_level=audit_level)
 
 
-def max_length(column: str, length_value: int, action: str | None = None, audit_level: bool = False) -> Screen:
+def max_length(column: str, length_value: int, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails text longer than ``length_value`` characters (code points)."""
-    return Screen(column, "LENGTH_VALUE", lambda: _length(column) > length_value, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "LENGTH_VALUE", lambda: _length(column) > length_value, action=action, audit_level=audit_level)
 
 
 # Whole-string pattern of a valid name: ASCII letters, white space, apostrophes, hyphens.
 VALID_NAME_PATTERN = r"\A[\sA-Za-z'-]*\z"
 
 
-def valid_name(column: str, action: str | None = None, audit_level: bool = False) -> Screen:
+def valid_name(column: str, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails text holding anything but ASCII letters, white space, ``'`` and ``-``."""
-    return Screen(column, "VALID_NAME", lambda: ~_c(column).rlike(VALID_NAME_PATTERN), action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "VALID_NAME", lambda: ~_c(column).rlike(VALID_NAME_PATTERN), action=action, audit_level=audit_level)
 
 
 def date_range_within_history(
-    column: str, start: date | datetime, as_of: date | datetime, action: str | None = None, audit_level: bool = False
+    column: str, start: date | datetime, as_of: date | datetime, action: str | None = None, audit_level: bool = False,
+    screen_name: str | None = None,
 ) -> Screen:
     """Fails a time before ``start`` or after the start of the day after ``as_of``."""
     lo = datetime(start.year, start.month, start.day)
@@ -142,25 +148,25 @@ def date_range_within_history(
     def pred():
         c = _c(column).cast("timestamp_ntz")
         return ~c.between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
-    return Screen(column, "DATE_RANGE_WITHIN_HISTORY", pred, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "DATE_RANGE_WITHIN_HISTORY", pred, action=action, audit_level=audit_level)
 
 
 def column_order(
     column: str, lesser_column: str, data_type: str | None = None, equal: bool = False,
-    action: str | None = None, audit_level: bool = False,
+    action: str | None = None, audit_level: bool = False, screen_name: str | None = None,
 ) -> Screen:
     """Fails when ``column`` is not after ``lesser_column``; with ``equal`` ties pass."""
     def pred():
         a = _c(column).cast(data_type) if data_type else _c(column)
         b = _c(lesser_column).cast(data_type) if data_type else _c(lesser_column)
         return a < b if equal else a <= b
-    return Screen(column, "COLUMN_ORDER", pred, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "COLUMN_ORDER", pred, action=action, audit_level=audit_level)
 
 
 def association(
     column: str, column_value, depending_column: str, depending_value,
     column_data_type: str | None = None, depending_data_type: str | None = None,
-    not_equal: bool = False, action: str | None = None, audit_level: bool = False,
+    not_equal: bool = False, action: str | None = None, audit_level: bool = False, screen_name: str | None = None,
 ) -> Screen:
     """When ``column`` holds ``column_value``, ``depending_column`` must hold
     ``depending_value`` (or, with ``not_equal``, must not)."""
@@ -170,12 +176,12 @@ def association(
         trigger = c == typed_literal(column_value, column_data_type)
         other = typed_literal(depending_value, depending_data_type)
         return trigger & ((d == other) if not_equal else (d != other))
-    return Screen(column, f"ASSOCIATION_{column_value}", pred, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or f"ASSOCIATION_{column_value}", pred, action=action, audit_level=audit_level)
 
 
 def static_value_after(
     column: str, date_column: str, before, column_value=None, column_data_type: str | None = None,
-    action: str | None = None, audit_level: bool = False,
+    action: str | None = None, audit_level: bool = False, screen_name: str | None = None,
 ) -> Screen:
     """After ``before`` in ``date_column``, ``column`` must stay at ``column_value``
     (null-safe), or be null when no value is given.  Only ``None`` means no value."""
@@ -185,7 +191,7 @@ def static_value_after(
         if column_value is None:
             return after & c.isNotNull()
         return after & ~c.eqNullSafe(typed_literal(column_value, column_data_type))
-    return Screen(column, "STATIC_VALUE_AFTER", pred, action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "STATIC_VALUE_AFTER", pred, action=action, audit_level=audit_level)
 
 
 def custom(column: str, screen_name: str, sql_where: str | Column, action: str | None = None, audit_level: bool = False) -> Screen:
@@ -195,10 +201,10 @@ def custom(column: str, screen_name: str, sql_where: str | Column, action: str |
     return Screen(column, screen_name, pred, action=action, audit_level=audit_level)
 
 
-def matches_pattern(column: str, regex: str, action: str | None = None, audit_level: bool = False) -> Screen:
+def matches_pattern(column: str, regex: str, action: str | None = None, audit_level: bool = False, screen_name: str | None = None) -> Screen:
     """Fails text that does not match ``regex`` as a whole."""
     anchored = rf"\A(?:{regex})\z"
-    return Screen(column, "MATCHES_PATTERN", lambda: ~_c(column).rlike(anchored), action=action, audit_level=audit_level)
+    return Screen(column, screen_name or "MATCHES_PATTERN", lambda: ~_c(column).rlike(anchored), action=action, audit_level=audit_level)
 
 
 # -- audit-level screens -------------------------------------------------------

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.columns import DEFAULT_ACTION, NOT_APPLICABLE, id_text
+from kiln.functions.columns import ACTIONS, DEFAULT_ACTION, NOT_APPLICABLE, PASSED, id_text
 from kiln.functions.screens import Screen
 from kiln.sources.entities import Source
 
@@ -105,3 +105,23 @@ def screen_events(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(F.col("audit_key").cast("long").alias("audit_key"), *EVENT_COLUMNS[1:]).distinct()
+
+
+def own_score(screens: Sequence[Screen], default_action: str = DEFAULT_ACTION) -> Column:
+    """The worst action among the row screens that a row itself fails, else ``Passed``.
+
+    Unlike a score taken from logged events, which name records, it does not
+    depend on other versions of the record.
+    """
+    score = F.lit(PASSED)
+    for action in reversed(ACTIONS):
+        for s in screens:
+            if (s.action or default_action) == action:
+                score = F.when(s.predicate(), F.lit(action)).otherwise(score)
+    return score
+
+
+def own_failures(screens: Sequence[Screen], source: Source) -> Column:
+    """The sorted names of the row screens that a row itself fails."""
+    names = [F.when(s.predicate(), F.lit(s.name(source.prefix))) for s in screens]
+    return F.sort_array(F.array_compact(F.array(*names)))

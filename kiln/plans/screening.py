@@ -182,6 +182,12 @@ def screen_fiscal_calendar_suite(spark, data_dir):
     return log_suite_events(spark, data_dir, "screen_fiscal_calendar_suite", found)
 
 
+def screen_orders_graded(spark, data_dir):
+    """Order columns screened by several limits of one type, each logged under its own name."""
+    found = screen_whole_table(spark, data_dir, ORDERS, suites.orders_graded_screens())
+    return log_suite_events(spark, data_dir, "screen_orders_graded", found)
+
+
 def error_event_log_append(spark, data_dir, params: RunParameters = DEFAULTS):
     """The whole event log after appending the users suite's new events under new keys."""
     found = screen_whole_table(spark, data_dir, USERS, suites.users_screens(params.history_start, params.screen_as_of))
@@ -224,8 +230,52 @@ def _users(column, suffix, where, action="Flag"):
     return _screen_sql("erp_users", "xmin", "DW_USERS_VIEW", column, suffix, where, action)
 
 
-def _orders(column, suffix, where):
-    return _screen_sql("erp_orders", "xmin__text__bigint", "ORDERS", column, suffix, where)
+def _orders(column, suffix, where, action="Flag"):
+    return _screen_sql("erp_orders", "xmin__text__bigint", "ORDERS", column, suffix, where, action)
+
+
+def _calendar(column, suffix, where, **audit_level):
+    return _screen_sql("erp_fiscal_calendars", "xmin__text__bigint", "FISCAL_CALENDARS", column.upper(), suffix, where, **audit_level)
+
+
+def _calendar_suite_sql() -> str:
+    def repeated(c):
+        return f"{c} IN (SELECT {c} FROM erp_fiscal_calendars GROUP BY 1 HAVING count(*) > 1)"
+
+    def years(column, condition):
+        return {
+            "where": f"fiscal_year IN (SELECT fiscal_year FROM erp_fiscal_calendars GROUP BY 1 HAVING {condition})",
+            "record": "'Not Applicable'", "subject": f"{column} - aggregate",
+        }
+
+    days = "['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']"
+    codes = "['NewYrs', 'GdFri', 'Easter', 'Mem', 'Indep', 'Lab', 'ThanksG', 'BlkFri', 'CyMon', 'Chr']"
+    parts = [_calendar(c, "NULL", f"{c} IS NULL") for c in (
+        "id", "date", "day_of_week", "week_day_number", "fiscal_year", "fiscal_qtr", "fiscal_period", "fiscal_week",
+        "is_first_day_fiscal_period", "iso_year", "iso_qtr", "iso_month", "iso_week")]
+    parts += [_calendar(c, "UNIQUE", repeated(c)) for c in ("id", "date")]
+    parts += [_calendar(c, "LENGTH_VALUE", f"length(CAST({c} AS VARCHAR)) <> 4") for c in ("fiscal_year", "iso_year")]
+    parts += [_calendar(c, "RANGE", f"{c} NOT BETWEEN {limits}") for c, limits in (
+        ("week_day_number", "1 AND 7"), ("iso_qtr", "1 AND 4"), ("fiscal_qtr", "1 AND 4"), ("fiscal_period", "1 AND 12"),
+        ("iso_month", "1 AND 12"), ("fiscal_week", "0 AND 52"), ("iso_week", "1 AND 53"))]
+    parts += [
+        _calendar("day_of_week", "VALID_VALUES", f"NOT list_contains({days}, day_of_week)"),
+        _calendar("holiday", "VALID_VALUES", f"NOT list_contains({codes}, holiday)"),
+        _calendar("holiday", "ASSOCIATION_EASTER", "holiday = 'Easter' AND day_of_week <> 'Sunday'"),
+        _calendar("holiday", "ASSOCIATION_THANKSG",
+                  "holiday = 'ThanksG' AND (day_of_week <> 'Thursday' OR iso_month <> 11)"),
+        _calendar("hol_ind", "HOL_IND_MATCHES_HOLIDAY",
+                  "(hol_ind = 0 AND holiday IS NOT NULL) OR (hol_ind <> 0 AND holiday IS NULL)"),
+        _calendar("hol_ind", "HOL_IND_CORRECT_DAYS", f"hol_ind BETWEEN 1 AND 10 AND {codes}[hol_ind] <> holiday"),
+        _calendar("week_day_number", "WEEK_DAY_NUMBER_CORRECT_DAY",
+                  f"week_day_number BETWEEN 1 AND 7 AND {days}[week_day_number] <> day_of_week"),
+        _calendar("hol_ind", "ONE_AND_ONLY_ONE_OF_EACH_HOLIDAY_A_YEAR", **years("HOL_IND", "coalesce(sum(hol_ind), 0) <> 55")),
+        _calendar("is_first_day_fiscal_period", "IS_FIRST_DAY_FISCAL_PERIOD_12_PER_YEAR",
+                  **years("IS_FIRST_DAY_FISCAL_PERIOD", "count_if(is_first_day_fiscal_period) NOT IN (0, 12)")),
+    ]
+    parts += [_calendar("holiday", f"ASSOCIATION_{h.upper()}", f"holiday = '{h}' AND iso_month <> {m}")
+              for h, m in (("NewYrs", 1), ("Mem", 5), ("Indep", 7), ("Lab", 9), ("Chr", 12))]
+    return " UNION ".join(parts)
 
 
 def _products(column, suffix, where):
@@ -303,6 +353,14 @@ SCREEN_PRODUCTS_SUITE_SQL = " UNION ".join([
     _products("SKU", "UNIQUE", "sku IN (SELECT sku FROM erp_products WHERE sku IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
     _products("CATEGORY", "NULL", "category IS NULL"),
 ])
+SCREEN_FISCAL_CALENDAR_SUITE_SQL = _calendar_suite_sql()
+SCREEN_ORDERS_GRADED_SQL = " UNION ".join([
+    _orders("QUANTITY", "UNUSUAL", "quantity NOT BETWEEN 1 AND 100"),
+    _orders("QUANTITY", "IMPOSSIBLE", "quantity NOT BETWEEN 0 AND 1000", "Reject"),
+    _orders("SHIPPING_NOTE", "TOO_SHORT", "length(shipping_note) < 5", "Ignore"),
+    _orders("SHIPPING_NOTE", "LONG", "length(shipping_note) > 500"),
+    _orders("SHIPPING_NOTE", "OVERSIZED", "length(shipping_note) > 4000", "Reject"),
+])
 ORDER_STREAM_SCREENS_SQL = " UNION ".join([
     SCREEN_VALID_VALUES_SQL, SCREEN_RANGE_SQL, SCREEN_MAX_LENGTH_SQL, SCREEN_COLUMN_ORDER_SQL,
 ])

@@ -6,6 +6,7 @@ calendar suite is the full rule set of the hand-kept 4-4-5 calendar.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,22 @@ def orders_screens() -> list[S.Screen]:
     ]
 
 
+def orders_rescreen_screens() -> list[S.Screen]:
+    """The orders suite in which an impossible quantity rejects the order."""
+    return [replace(s, action="Reject") if s.column == "quantity" else s for s in orders_screens()]
+
+
+def orders_graded_screens() -> list[S.Screen]:
+    """Limits of one type on one column, from a warning to a rejection, each under its own name."""
+    return [
+        S.range_("quantity", 1, 100, screen_name="unusual"),
+        S.range_("quantity", 0, 1000, action="Reject", screen_name="impossible"),
+        S.min_length("shipping_note", 5, action="Ignore", screen_name="too_short"),
+        S.max_length("shipping_note", 500, screen_name="long"),
+        S.max_length("shipping_note", 4000, action="Reject", screen_name="oversized"),
+    ]
+
+
 def orders_row_screens() -> list[S.Screen]:
     """The four stateless order screens run on the order stream."""
     return [
@@ -81,10 +98,9 @@ def holiday_sum_violations(full: DataFrame) -> DataFrame:
 
 
 def first_day_count_violations(full: DataFrame) -> DataFrame:
-    """Fiscal years without exactly twelve period first days."""
-    years = full.select("fiscal_year").distinct()
+    """Fiscal years with flagged period first days, but not twelve of them."""
     firsts = full.where(F.col("is_first_day_fiscal_period")).groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("__n"))
-    return years.join(firsts, "fiscal_year", "left").where(F.coalesce(F.col("__n"), F.lit(0)) != 12)
+    return firsts.where(F.col("__n") != 12)
 
 
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -124,7 +140,9 @@ def fiscal_calendar_screens() -> list[S.Screen]:
         S.custom("week_day_number", "week_day_number_correct_day", f"({wrong_day})"),
     ]
     years = [
-        S.custom_aggregate("hol_ind", "holiday_sum", holiday_sum_violations, ["fiscal_year"]),
+        S.custom_aggregate(
+            "hol_ind", "one_and_only_one_of_each_holiday_a_year", holiday_sum_violations, ["fiscal_year"]
+        ),
         S.custom_aggregate(
             "is_first_day_fiscal_period", "is_first_day_fiscal_period_12_per_year", first_day_count_violations, ["fiscal_year"]
         ),

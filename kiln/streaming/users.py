@@ -23,8 +23,7 @@ from kiln.operators import audit as A
 from kiln.operators import staging as Q
 from kiln.operators.events import key_events
 from kiln.operators.keys import max_key
-from kiln.operators.screening import screen_events
-from kiln.plans import screening as _screens
+from kiln.operators.screening import own_score, screen_events
 from kiln.plans import suites
 from kiln.plans.common import DEFAULTS, RunParameters
 from kiln.sources.entities import USERS
@@ -73,14 +72,17 @@ class UserBatchLoader:
         ledger = audit if ledger is None else ledger.where(F.col("audit_key") != audit_key).unionByName(audit)
         wh.write_snapshot("audit_ledger", ledger)
 
-        events = screen_events(rows, suites.users_row_screens(p.history_start, p.screen_as_of), USERS)
+        screens = suites.users_row_screens(p.history_start, p.screen_as_of)
+        events = screen_events(rows, screens, USERS)
         log = wh.read_partitions("error_event_log", ERROR_EVENT)
         # Keys follow every other audit's keys, so a replayed batch gets the same ones.
         others = log.where(F.col("audit_key") != audit_key)
         wh.write_partitions("error_event_log", key_events(events, max_key(others, "error_event_key")))
         logged = wh.read_partitions("error_event_log", ERROR_EVENT).where(F.col("audit_key") == audit_key)
 
-        kept = Q.reject(Q.score_rows(rows, logged, USERS.record_id))
+        # Events name users, not versions, so each row is scored by its own failures:
+        # a rejected version does not take the user's other versions with it.
+        kept = Q.reject(rows.withColumn("row_quality_score", own_score(screens)))
         wh.write_partitions(STAGED_BATCHES, kept.select(*STAGED_SCHEMA.fieldNames()))
 
         now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -119,16 +121,12 @@ def stream_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) for the tests -----------------------------------
 
-# Users staged from one micro-batch: per id, its newest row unless any row of the
-# id is rejected in that batch, scored by the id's worst event.
-STREAM_USERS_ONE_BATCH_SQL = f"""
-WITH ev AS ({_screens.SCREEN_NOT_NULL_SQL} UNION {_screens.SCREEN_BLACKLIST_SQL} UNION {_screens.SCREEN_MIN_LENGTH_SQL}
-            UNION {_screens.SCREEN_VALID_NAME_SQL} UNION {_screens.SCREEN_DATE_RANGE_WITHIN_HISTORY_SQL}
-            UNION {_screens.SCREEN_ASSOCIATION_SQL} UNION {_screens.SCREEN_CUSTOM_SQL}),
-worst AS (SELECT record_identifier, arg_min(error_event_action, CASE error_event_action WHEN 'Halt' THEN 1
-                 WHEN 'Reject' THEN 2 WHEN 'Flag' THEN 3 ELSE 4 END) AS w FROM ev GROUP BY 1)
-SELECT u.*, coalesce(w, 'Passed') AS row_quality_score
-FROM erp_users u LEFT JOIN worst ON record_identifier = CAST(u.id AS VARCHAR)
-WHERE coalesce(w, 'Passed') <> 'Reject' AND u.xmin IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY u.xmin DESC) = 1
+# Per user, the newest version that is not rejected, scored by the screens it fails itself.
+STREAM_USERS_LOAD_SQL = """
+SELECT *, CASE WHEN first_name IS NULL OR length(first_name) < 3 OR NOT regexp_full_match(first_name, '[\\sA-Za-z''-]*')
+                 OR created_at < TIMESTAMP '2007-04-01 00:00:00' OR created_at > TIMESTAMP '2026-07-02 00:00:00'
+                 OR (first_name = 'Ann' AND NOT is_anonymous) OR (is_anonymous AND last_login_at IS NOT NULL)
+               THEN 'Flag' ELSE 'Passed' END AS row_quality_score
+FROM erp_users WHERE first_name IS NULL OR first_name NOT IN ('test', 'R2D2')
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY xmin DESC) = 1
 """

@@ -107,6 +107,6 @@ def test_each_planted_defect_trips_its_screen(spark):
     _, found = _screen(spark, [tuple(r) for r in rows])
     assert found == {
         "DAY_OF_WEEK_NULL", "DAY_OF_WEEK_VALID_VALUES", "FISCAL_QTR_RANGE", "WEEK_DAY_NUMBER_RANGE",
-        "WEEK_DAY_NUMBER_WEEK_DAY_NUMBER_CORRECT_DAY", "HOLIDAY_ASSOCIATION_EASTER", "HOL_IND_HOLIDAY_SUM",
+        "WEEK_DAY_NUMBER_WEEK_DAY_NUMBER_CORRECT_DAY", "HOLIDAY_ASSOCIATION_EASTER", "HOL_IND_ONE_AND_ONLY_ONE_OF_EACH_HOLIDAY_A_YEAR",
         "IS_FIRST_DAY_FISCAL_PERIOD_IS_FIRST_DAY_FISCAL_PERIOD_12_PER_YEAR", "DATE_UNIQUE",
     }

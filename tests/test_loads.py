@@ -70,7 +70,7 @@ def test_daily_load_rerun_opens_nothing_and_keeps_tables(spark):
 
 def test_stream_users_load_single_batch(spark):
     folder = scale_dir("sf0.001")
-    assert_same_rows(stream_users.stream_users_load(spark, folder), duck(folder), stream_users.STREAM_USERS_ONE_BATCH_SQL)
+    assert_same_rows(stream_users.stream_users_load(spark, folder), duck(folder), stream_users.STREAM_USERS_LOAD_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

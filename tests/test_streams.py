@@ -13,7 +13,8 @@ from kiln.sources.entities import ORDERS, USERS
 from kiln.sources.warehouse import Warehouse
 from kiln.streaming import orders as stream_orders
 from kiln.streaming import users as stream_users
-from tests.conftest import scale_dir
+from tests.compare import assert_same_rows
+from tests.conftest import duck, scale_dir
 
 
 def _landing(spark, df, parts: int) -> str:
@@ -50,6 +51,8 @@ def test_user_stream_one_audit_per_batch(spark):
     ids = [r[0] for r in staged.select("id").collect()]
     assert len(ids) == len(set(ids))
     assert staged.where(F.col("row_quality_score") == "Reject").count() == 0
+    # How the rows fall into batches changes nothing.
+    assert_same_rows(staged, duck(scale_dir("sf0.001")), stream_users.STREAM_USERS_LOAD_SQL)
     # A rerun on the same checkpoint finds nothing new and changes nothing.
     again = stream_users.run_user_load(spark, landing, "*.parquet", wh)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, staged.collect()))
