@@ -99,12 +99,6 @@ def latest_batch(staged: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return out.select(*columns) if columns else out
 
 
-def append_once(staged: DataFrame, batch: DataFrame) -> DataFrame:
-    """``staged`` plus the batch rows of audits it does not hold yet."""
-    held = staged.select("audit_key").distinct()
-    return staged.unionByName(batch.join(held, "audit_key", "left_anti"))
-
-
 def suspense(window: DataFrame, events: DataFrame, id_col: str, cdc: str) -> DataFrame:
     """Rejected records with the sorted screens they failed in that audit."""
     ev = events.select(

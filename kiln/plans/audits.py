@@ -187,18 +187,22 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.audit_reconciliation(done, tagged_records(folder, done), folder.events())
 
 
-def late_rows_below_high_water(spark: SparkSession, data_dir: str, landed_after: datetime = datetime(2026, 3, 2)) -> DataFrame:
+def late_orders(folder: ErpFolder, ledger: DataFrame, landed_after: datetime = datetime(2026, 3, 2)) -> DataFrame:
     """Order rows landed after the last audit run yet at or below the audited mark."""
-    folder = ErpFolder(spark, data_dir)
-    mark = A.high_water(A.audits_of(folder.ledger(), ORDERS.entity_key), by=["entity_key"]).first()
+    mark = A.high_water(A.audits_of(ledger, ORDERS.entity_key), by=["entity_key"]).first()
     orders = folder.raw(ORDERS)
     if mark is None or mark["high_water"] is None:
-        return orders.limit(0).select("id", ORDERS.cdc, "ordered_at", "status")
+        return orders.limit(0)
     return orders.where(
         (F.col("ordered_at") >= F.lit(landed_after).cast("timestamp_ntz")) & (F.col(ORDERS.cdc) <= F.lit(mark["high_water"]))
-    ).select("id", ORDERS.cdc, "ordered_at", "status")
+    )
 
 
+def late_rows_below_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order rows that no regular audit will ever see."""
+    folder = ErpFolder(spark, data_dir)
+    return late_orders(folder, folder.ledger()).select("id", ORDERS.cdc, "ordered_at", "status")
+
 
 def audit_window_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaks in the tiling of each entity's audit windows: gaps and overlaps."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.functions.columns import date_key as key
 from kiln.operators import dates as T
-from kiln.operators.checks import schema_tests
-from kiln.plans.common import ErpFolder
+from kiln.operators.checks import check_foreign_key, check_primary_key, schema_tests, union_checks
+from kiln.operators.metadata import annotate_column, annotate_table
+from kiln.plans.common import DEFAULTS, ErpFolder
 from kiln.plans.staging import stage_fiscal_calendar_quality
 from kiln.sources.entities import FISCAL_CALENDARS, ORDERS
 from kiln.sources.warehouse import Warehouse
@@ -70,15 +72,75 @@ def date_special_members(spark, data_dir):
     return T.special_members(attrs)
 
 
+# Definitions of the date dimension's columns.
+DATE_DEFINITIONS = {
+    "date_key": "The day as a yyyymmdd number.",
+    "date": "The day.",
+    "full_date_description": "The day written out, as in March 2, 2026.",
+    "day_of_week": "Name of the week day.",
+    "day_number_in_week": "Number of the week day; Monday is 1.",
+    "day_number_in_month": "Day of the month.",
+    "day_number_in_calendar_year": "Day of the calendar year.",
+    "day_number_in_fiscal_year": "Day of the fiscal year; days of a leap week count in tenths.",
+    "last_day_of_month_indicator": "Whether the day ends its month.",
+    "week_end_date_key": "Date key of the Sunday that ends the week.",
+    "week_start_date_key": "Date key of the Monday that starts the week.",
+    "calendar_month_name": "Name of the month.",
+    "calendar_month_number_in_year": "Number of the month.",
+    "calendar_year_month": "Calendar year and month number.",
+    "calendar_year": "Calendar year.",
+    "fiscal_week": "Week of the fiscal year.",
+    "fiscal_quarter": "Quarter of the fiscal year.",
+    "fiscal_year": "Fiscal year, which starts in February.",
+    "fiscal_year_quarter": "Fiscal year and quarter.",
+    "first_day_fiscal_period_indicator": "Whether the day starts a fiscal period.",
+    "last_day_fiscal_period_indicator": "Whether the day ends a fiscal period.",
+    "holiday": "Name of the holiday, if the day is one.",
+    "weekday_indicator": "Weekday or weekend.",
+    "fiscal_year_period_week": "Fiscal year, period and week.",
+}
+
+
+def described_dates(dim: DataFrame, version: str = DEFAULTS.app_version) -> DataFrame:
+    """The date dimension with a description on the table and on each column."""
+    for column, definition in DATE_DEFINITIONS.items():
+        dim = annotate_column(dim, column, definition=definition, scd_type=1, introduced_in_version=version)
+    return annotate_table(dim, "DATE", definition="Calendar and fiscal attributes of each day.", grain="One row per day")
+
+
+def date_constraint_breaches(dim: DataFrame) -> DataFrame:
+    """Values that break the date dimension's primary key or its references to itself."""
+    repeated = check_primary_key(dim, "date_key")
+    parts = [repeated.select(F.lit("Pkey_date_key").alias("constraint_name"), F.col("date_key").alias("key_value"), "row_count")]
+    for column in ("week_start_date_key", "week_end_date_key"):
+        missing = check_foreign_key(dim, column, dim, "date_key")
+        parts.append(missing.select(
+            F.lit(f"Fkey_{column.upper()}").alias("constraint_name"), F.col("value").alias("key_value"),
+            F.col("child_row_count").alias("row_count"),
+        ))
+    return union_checks(parts)
+
+
+def build_dates(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
+    """Write the described date dimension, then what breaks its constraints."""
+    wh.write_snapshot("dim_date", described_dates(T.dim_date(stage_fiscal_calendar_quality(spark, data_dir))))
+    wh.write_snapshot("dim_date_breaches", date_constraint_breaches(wh.read_snapshot("dim_date")))
+
+
 def dim_date_build(spark, data_dir):
     """The 24-column date dimension from the staged calendar, replacing the table."""
-    staged = stage_fiscal_calendar_quality(spark, data_dir)
-    dim = T.dim_date(staged)
     wh = Warehouse.fresh(spark, "dim_date_build")
-    wh.write_snapshot("dim_date", dim)
+    build_dates(spark, data_dir, wh)
     return wh.read_snapshot("dim_date")
 
 
+def dim_date_constraints(spark, data_dir):
+    """Date keys that break a constraint of the newly built date dimension."""
+    wh = Warehouse.fresh(spark, "dim_date_constraints")
+    build_dates(spark, data_dir, wh)
+    return wh.read_snapshot("dim_date_breaches")
+
+
 def dim_date_schema_tests(spark, data_dir):
     """The date dimension's 38 declared tests, one row each with its failure count."""
     dim = dim_date_build(spark, data_dir)
@@ -87,6 +149,18 @@ def dim_date_schema_tests(spark, data_dir):
 
 # -- reference SQL (DuckDB) for the tests -----------------------------------
 
+def dim_date_constraints_sql(staged_calendar_sql: str) -> str:
+    """Breaches of the date dimension's keys, from the staged calendar of ``staged_calendar_sql``."""
+    key = "CAST(strftime({}, '%Y%m%d') AS INTEGER)"
+    return f"""
+WITH d AS (SELECT {key.format("date")} AS k, {key.format("date_trunc('week', date)")} AS a,
+                  {key.format("date_trunc('week', date) + INTERVAL 6 DAY")} AS z FROM ({staged_calendar_sql}))
+SELECT 'Pkey_date_key' AS constraint_name, k AS key_value, count(*) AS row_count FROM d GROUP BY k HAVING count(*) > 1
+UNION ALL SELECT 'Fkey_WEEK_START_DATE_KEY', a, count(*) FROM d WHERE a NOT IN (SELECT k FROM d) GROUP BY a
+UNION ALL SELECT 'Fkey_WEEK_END_DATE_KEY', z, count(*) FROM d WHERE z NOT IN (SELECT k FROM d) GROUP BY z
+"""
+
+
 _CAL = """cal AS (SELECT * FROM erp_fiscal_calendars
             QUALIFY row_number() OVER (PARTITION BY id ORDER BY xmin__text__bigint DESC) = 1)"""
 

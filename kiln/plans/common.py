@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import audit as A
 from kiln.sources.entities import ERP_SOURCES, Source
-from kiln.sources.schemas import AUDIT, ERROR_EVENT
+from kiln.sources.schemas import AUDIT, AUDIT_COMPLETION, ERROR_EVENT
 from kiln.sources.tables import read_declared
 
 # Audit key of a one-off full-refresh screening run over a whole table.
@@ -57,6 +57,9 @@ class ErpFolder:
     def events(self) -> DataFrame:
         return self.spark.read.schema(ERROR_EVENT).parquet(f"{self.data_dir}/error_event_log.parquet")
 
+    def completions(self) -> DataFrame:
+        return self.spark.read.schema(AUDIT_COMPLETION).parquet(f"{self.data_dir}/audit_completions.parquet")
+
 
 def full_refresh_window(df: DataFrame, source: Source, audit_key: int = FULL_REFRESH_AUDIT_KEY) -> DataFrame:
     """The whole table as one audit window: every row with a CDC value.

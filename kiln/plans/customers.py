@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.columns import NO_DATE_KEY, date_key
+from kiln.functions.columns import NO_DATE_KEY, OPEN_DATE_KEY, date_key
 from kiln.functions.skew import salted_join
 from kiln.operators import audit as A
 from kiln.operators import scd as D
@@ -15,8 +15,8 @@ from kiln.operators import staging as Q
 from kiln.operators.checks import check_primary_key
 from kiln.operators.keys import issue_keys, keep_or_issue
 from kiln.operators.metadata import annotate_dimension, data_dictionary as dictionary_of
-from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, run_concurrently
-from kiln.plans.staging import scored_windows, stage_orders_quality, stage_users_quality
+from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, local_copy, run_concurrently
+from kiln.plans.staging import scored_windows, stage_completed, stage_orders_quality, stage_users_quality
 from kiln.sources.entities import ORDERS, USERS
 from kiln.sources.warehouse import Warehouse
 
@@ -24,6 +24,7 @@ CUSTOMER = D.CUSTOMER
 CUSTOMER_BATCH = [CUSTOMER.record_id, *CUSTOMER.attributes]
 # Day of the first load when replaying the user history; load n runs n days later.
 REPLAY_START = date(2023, 1, 1)
+APPLIED = f"audit_key bigint, {D.LOAD} bigint, {D.AS_OF} date, snapshot int"
 # Changes landed at or below this CDC value form the first of two example batches.
 FIRST_BATCH_CDC = 1_500_000_000
 
@@ -97,60 +98,99 @@ def dim_customer_load(spark, data_dir, as_of: date = date(2026, 3, 2), transform
     return write_dimension(wh, D.scd_merge(existing, batch, CUSTOMER, as_of))
 
 
-def replay_batches(folder: ErpFolder, ledger: DataFrame, events: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """One batch per completed user audit not yet applied, numbered by audit order.
+def applied_audits(wh: Warehouse) -> DataFrame | None:
+    """Which audit went into the customer dimension by which load, and the load's date.
 
-    A batch is, per user id, the largest-xmin row of the audit's window that
-    its events do not reject.  Load ``n`` (counted over all completed user
-    audits) is dated ``REPLAY_START + n`` days.
+    Loads are recorded just before the dimension snapshot that holds them, so
+    those whose snapshot was never completed don't count.
     """
-    completed = A.audits_of(ledger, USERS.entity_key, [A.COMPLETED])
-    # The ledger holds one row per audit run: a small table, numbered in one task.
-    numbered = completed.select(
-        "audit_key", "lowest_cdc", "highest_cdc", "entity_key",
-        (F.row_number().over(Window.orderBy("audit_key")) - 1).alias(D.LOAD),
-    )
+    record = wh.read_snapshot("dim_customer_applied", APPLIED)
+    if record is None:
+        return None
+    written = F.col("snapshot").isNull() | F.col("snapshot").isin(wh.versions("dim_customer"))
+    return record.where(written).drop("snapshot")
+
+
+def next_load(applied: DataFrame | None) -> int:
+    last = None if applied is None else applied.agg(F.max(D.LOAD)).first()[0]
+    return 0 if last is None else last + 1
+
+
+def write_applied(wh: Warehouse, dim: DataFrame, loads: DataFrame) -> DataFrame:
+    """Write ``dim`` as a new snapshot together with the record of the ``loads`` it adds.
+
+    A load stopped at any write is either in both or in neither.
+    """
+    before = applied_audits(wh)
+    number = F.lit(wh.next_version("dim_customer")).cast("int")
+    record = loads.select("audit_key", D.LOAD, D.AS_OF, number.alias("snapshot"))
+    if before is not None:
+        record = record.unionByName(before.withColumn("snapshot", F.lit(None).cast("int")))
+    wh.write_snapshot("dim_customer_applied", record.coalesce(1))
+    return write_dimension(wh, dim)
+
+
+def pending_loads(folder: ErpFolder, ledger: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Completed user audits not applied yet, numbered after the applied loads, oldest first.
+
+    Load ``n`` is dated ``REPLAY_START + n`` days.  An audit that completes
+    late gets the next number, so earlier loads keep theirs.
+    """
+    completed = A.audits_of(ledger, USERS.entity_key, [A.COMPLETED]).select("audit_key", "lowest_cdc", "highest_cdc")
     if applied is not None:
-        numbered = numbered.join(applied, "audit_key", "left_anti")
-    kept = Q.reject(scored_windows(folder, USERS, numbered, events))
-    per_audit = kept.groupBy("audit_key", USERS.record_id).agg(
+        completed = completed.join(applied, "audit_key", "left_anti")
+    # The ledger holds one row per audit run: a small table, numbered in one task.
+    number = F.lit(next_load(applied) - 1) + F.row_number().over(Window.orderBy("audit_key"))
+    numbered = completed.withColumn(D.LOAD, number.cast("long"))
+    return local_copy(folder.spark, numbered.withColumn(D.AS_OF, F.date_add(F.lit(REPLAY_START), F.col(D.LOAD).cast("int"))))
+
+
+def replay_batches(folder: ErpFolder, loads: DataFrame, events: DataFrame) -> DataFrame:
+    """The batch of each load in ``loads`` (audits with their bounds, load number and date).
+
+    A batch is, per user id, the largest-xmin row of the audit's window that
+    its events do not reject.  A row of an audit applied late is left out if
+    an earlier load holds the id from a newer audit, so old values never
+    replace newer ones.
+    """
+    kept = Q.reject(scored_windows(folder, USERS, loads, events))
+    rows = kept.groupBy("audit_key", USERS.record_id).agg(
         F.max_by(F.struct(*CUSTOMER_BATCH), F.col(USERS.cdc)).alias("__r")
-    ).select("audit_key", "__r.*")
-    return per_audit.join(F.broadcast(numbered.select("audit_key", D.LOAD)), "audit_key").select(
-        F.col(D.LOAD).cast("long").alias(D.LOAD),
-        F.date_add(F.lit(REPLAY_START), F.col(D.LOAD).cast("int")).alias(D.AS_OF),
-        "audit_key",
-        *CUSTOMER_BATCH,
-    )
+    ).select("audit_key", "__r.*").join(F.broadcast(loads.select("audit_key", D.LOAD, D.AS_OF)), "audit_key")
+    keys = [r[0] for r in loads.orderBy(D.LOAD).select("audit_key").collect()]
+    if keys != sorted(keys):
+        earlier = Window.partitionBy(USERS.record_id).orderBy(D.LOAD).rowsBetween(Window.unboundedPreceding, -1)
+        newest = F.coalesce(F.max("audit_key").over(earlier), F.lit(-1))
+        rows = rows.withColumn("__newest", newest).where(F.col("audit_key") > F.col("__newest")).drop("__newest")
+    return rows.select(D.LOAD, D.AS_OF, "audit_key", *CUSTOMER_BATCH)
+
+
+def with_bounds(loads: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Applied loads with the window bounds of their audits."""
+    return loads.join(ledger.select("audit_key", "lowest_cdc", "highest_cdc"), "audit_key")
 
 
 def replay_history(spark: SparkSession, wh: Warehouse, folder: ErpFolder, ledger: DataFrame, events: DataFrame) -> DataFrame:
     """Apply every completed, unapplied user audit to the stored dimension.
 
-    The pending loads are applied in one set-based pass; the new dimension
-    and the list of applied audits are written as snapshots, so a stopped
-    replay resumes at the first audit not in the list.
+    The pending loads are applied in one set-based pass and written as one
+    snapshot with the record of applied audits, so a stopped replay resumes
+    at the first audit that is not in the dimension.
     """
-    applied = wh.read_snapshot("dim_customer_applied", "audit_key bigint")
+    applied = applied_audits(wh)
     dim = wh.read_snapshot("dim_customer")
-    # Every pending audit counts as applied once processed, even one whose
-    # window left no surviving row; otherwise it would look pending for ever.
-    pending = A.audits_of(ledger, USERS.entity_key, [A.COMPLETED]).select("audit_key")
-    if applied is not None:
-        pending = pending.join(applied, "audit_key", "left_anti")
-    pending = pending.cache()
-    if pending.limit(1).count() == 0:
-        pending.unpersist()
+    pending = pending_loads(folder, ledger, applied)
+    first, oldest = pending.agg(F.min(D.LOAD), F.min("audit_key")).first()
+    if first is None and dim is not None:
         return dim
-    batches = replay_batches(folder, ledger, events, applied).cache()
-    result = dim
-    if batches.limit(1).count():
-        D.check_as_of(dim, batches)
-        result = write_dimension(wh, D.scd_apply(dim, batches.drop("audit_key"), CUSTOMER))
-    done = pending if applied is None else applied.unionByName(pending)
-    wh.write_snapshot("dim_customer_applied", done.distinct())
+    loads = pending
+    if applied is not None and oldest is not None:
+        # Newer audits already applied decide which rows of a late one still count.
+        newer = with_bounds(applied.where(F.col("audit_key") > oldest), ledger)
+        loads = local_copy(spark, pending.unionByName(newer))
+    batches = replay_batches(folder, loads, events).where(F.col(D.LOAD) >= (first or 0)).cache()
+    result = write_applied(wh, D.scd_apply(dim, batches.drop("audit_key"), CUSTOMER), pending)
     batches.unpersist()
-    pending.unpersist()
     return result
 
 
@@ -161,6 +201,98 @@ def dim_customer_history_replay(spark, data_dir):
     return replay_history(spark, wh, folder, folder.ledger(), folder.events())
 
 
+def version_spans(dim: DataFrame, batches: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every state of every customer version with the first and last load after which it stood.
+
+    ``batches`` are the rows of all replayed ``loads`` and ``dim`` the
+    dimension after the last one.  A version's state changes when a later
+    version expires it, or when a batch overwrites its type 1 columns, so one
+    row per change replaces one copy of the dimension per load.
+    """
+    rid, t1 = CUSTOMER.record_id, list(CUSTOMER.type_1)
+    final = loads.agg(F.max(D.LOAD)).first()[0]
+    by_load = Window.partitionBy(rid).orderBy(D.LOAD)
+    known = batches.select(rid, D.LOAD, F.struct(
+        *[F.last(c, ignorenulls=True).over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(c) for c in t1]
+    ).alias("__t1"))
+    points = known.select("*", (~F.col("__t1").eqNullSafe(F.lag("__t1").over(by_load))).alias("__overwritten"))
+
+    load_of = F.broadcast(loads.select(date_key(D.AS_OF).alias("effective_date_key"), F.col(D.LOAD).alias("__start")).distinct())
+    fixed = [c for c in CUSTOMER.columns if c not in t1 and c not in ("expiration_date_key", "current_row_indicator")]
+    versions = dim.join(load_of, "effective_date_key").select(
+        *fixed, "__start", F.col("expiration_date_key").alias("__expires"),
+        F.lead("__start").over(Window.partitionBy(rid).orderBy("__start")).alias("__next"),
+    )
+    load, start, nxt = F.col(D.LOAD), F.col("__start"), F.col("__next")
+    states = versions.join(points, rid).where((load >= start) & (F.col("__overwritten") | (load == start) | load.eqNullSafe(nxt)))
+    expired = F.coalesce(load >= nxt, F.lit(False))
+    after = F.lead(D.LOAD).over(Window.partitionBy(CUSTOMER.key).orderBy(D.LOAD))
+    return states.select(
+        load.cast("int").alias("first_load"),
+        F.coalesce(after - 1, F.lit(final)).cast("int").alias("last_load"),
+        *fixed, F.when(expired, F.col("__expires")).otherwise(F.lit(OPEN_DATE_KEY)).cast("int").alias("expiration_date_key"),
+        (~expired).alias("current_row_indicator"), "__t1.*",
+    ).select("first_load", "last_load", *CUSTOMER.columns)
+
+
+def dimension_after(spans: DataFrame, load: int) -> DataFrame:
+    """The customer dimension as it stood after ``load``."""
+    return spans.where(F.lit(load).between(F.col("first_load"), F.col("last_load"))).select(*CUSTOMER.columns)
+
+
+def snapshot_history(spark: SparkSession, wh: Warehouse, folder: ErpFolder, ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """Replay the pending user audits, then write the dimension's whole history as load spans."""
+    dim = replay_history(spark, wh, folder, ledger, events)
+    loads = local_copy(spark, with_bounds(applied_audits(wh), ledger))
+    wh.write_snapshot("dim_customer_spans", version_spans(dim, replay_batches(folder, loads, events), loads))
+    return wh.read_snapshot("dim_customer_spans")
+
+
+def dim_customer_history_snapshots(spark, data_dir):
+    """The customer dimension as it stood after every replayed load, as spans of loads."""
+    folder = ErpFolder(spark, data_dir)
+    wh = Warehouse.fresh(spark, "dim_customer_history_snapshots")
+    return snapshot_history(spark, wh, folder, folder.ledger(), folder.events())
+
+
+def apply_staged(wh: Warehouse, staged: DataFrame, ledger: DataFrame, as_of: date) -> DataFrame:
+    """Merge the staged users of every completed audit not applied yet, as one load.
+
+    The staged table keeps each user's row of the newest audit, so an old
+    audit that completed late brings only users that no newer one staged.
+    """
+    dim, applied = wh.read_snapshot("dim_customer"), applied_audits(wh)
+    pending = A.audits_of(ledger, USERS.entity_key, [A.COMPLETED]).select("audit_key")
+    if applied is not None:
+        pending = pending.join(applied, "audit_key", "left_anti")
+    pending = local_copy(wh.spark, pending)
+    if dim is not None and pending.isEmpty():
+        return dim
+    rows = staged.join(F.broadcast(pending), "audit_key", "left_semi").where(F.col(CUSTOMER.record_id).isNotNull())
+    merged = D.scd_merge(dim, rows.select(*CUSTOMER_BATCH), CUSTOMER, as_of)
+    return write_applied(wh, merged, D.dated_batch(pending, as_of, next_load(applied)))
+
+
+def catch_up(
+    spark: SparkSession, wh: Warehouse, folder: ErpFolder, ledger: DataFrame, events: DataFrame, as_of: date
+) -> DataFrame:
+    """Stage the completed user audits of ``ledger`` and bring the dimension up to date with them."""
+    return apply_staged(wh, stage_completed(spark, wh, folder, USERS, ledger, events), ledger, as_of)
+
+
+def dim_customer_catch_up(
+    spark, data_dir, completed_before: date = date(2026, 1, 1), as_of: date = date(2026, 3, 2)
+):
+    """The customer dimension loaded from the user audits completed by ``completed_before``,
+    then brought up to date with those that completed later, however old they are."""
+    folder = ErpFolder(spark, data_dir)
+    ledger, events = folder.ledger(), folder.events()
+    in_time = folder.completions().where(F.col("audit_completed_at") < F.lit(completed_before).cast("timestamp_ntz"))
+    wh = Warehouse.fresh(spark, "dim_customer_catch_up")
+    catch_up(spark, wh, folder, ledger.join(in_time, "audit_key", "left_semi"), events, completed_before)
+    return catch_up(spark, wh, folder, ledger, events, as_of)
+
+
 def dim_customer_as_of(spark, data_dir, day_key: int = 20240601):
     """Each customer's version valid on ``day_key``."""
     return D.valid_on(dim_customer_history_replay(spark, data_dir), day_key)
@@ -248,9 +380,11 @@ SELECT 99999 + row_number() OVER (ORDER BY id) AS customer_key, 20260301 AS effe
 FROM b
 """
 
-SCD_MERGE_SQL = f"""
-WITH b1 AS ({_NEWEST_USERS.format(where="WHERE xmin <= 1500000000")}),
-b2 AS ({_NEWEST_USERS.format(where="")}),
+def _merge_sql(first: str, second: str, start: int, day_before: int, as_of: int) -> str:
+    """``second`` merged as of ``as_of`` into a dimension loaded from ``first`` as of ``start``."""
+    return f"""
+WITH b1 AS ({first}),
+b2 AS ({second}),
 d1 AS (SELECT 99999 + row_number() OVER (ORDER BY id) AS customer_key, {_DIM_COLUMNS} FROM b1),
 j AS (
   SELECT d1.*, b2.id AS bid, b2.created_at AS b_created, b2.updated_at AS b_updated, b2.last_login_at AS b_login,
@@ -261,8 +395,8 @@ j AS (
   FROM d1 LEFT JOIN b2 ON d1.id = b2.id
 ),
 kept AS (
-  SELECT customer_key, 20250101 AS effective_date_key,
-         CASE WHEN changed THEN 20260228 ELSE 99991231 END AS expiration_date_key,
+  SELECT customer_key, {start} AS effective_date_key,
+         CASE WHEN changed THEN {day_before} ELSE 99991231 END AS expiration_date_key,
          NOT changed AS current_row_indicator, id, created_at,
          coalesce(b_updated, updated_at) AS updated_at, coalesce(b_login, last_login_at) AS last_login_at,
          first_name, last_name, email_address, is_anonymous
@@ -278,10 +412,15 @@ fresh AS (
 )
 SELECT * FROM kept
 UNION ALL
-SELECT coalesce((SELECT max(customer_key) FROM d1), 99999) + row_number() OVER (ORDER BY id), 20260301, 99991231, true,
+SELECT coalesce((SELECT max(customer_key) FROM d1), 99999) + row_number() OVER (ORDER BY id), {as_of}, 99991231, true,
        {_DIM_COLUMNS}
 FROM fresh
 """
+
+
+SCD_MERGE_SQL = _merge_sql(
+    _NEWEST_USERS.format(where="WHERE xmin <= 1500000000"), _NEWEST_USERS.format(where=""), 20250101, 20260228, 20260301
+)
 SCD_TYPE2_VERSIONS_SQL = f"""
 SELECT id, effective_date_key, expiration_date_key, current_row_indicator, first_name, last_name, email_address,
        is_anonymous
@@ -301,6 +440,14 @@ FROM ids WHERE id NOT IN (SELECT id FROM early)
 """
 
 
+def dim_customer_catch_up_sql(staged_sql: str) -> str:
+    """The merge of late audits; ``staged_sql`` stages all completed user audits of ``audit_ledger``."""
+    in_time = """(SELECT l.* FROM audit_ledger l JOIN audit_completions c USING (audit_key)
+                  WHERE c.audit_completed_at < TIMESTAMP '2026-01-01')"""
+    late = f"SELECT * FROM ({staged_sql}) WHERE audit_key NOT IN (SELECT audit_key FROM {in_time})"
+    return _merge_sql(staged_sql.replace("FROM audit_ledger", f"FROM {in_time}"), late, 20260101, 20260301, 20260302)
+
+
 def dim_customer_load_sql(latest_batch_sql: str) -> str:
     """A first load, as of 2026-03-02, of the rows of ``latest_batch_sql``."""
     return f"""

@@ -3,7 +3,7 @@
 Open audits above each entity's mark, screen the new windows, log events,
 close the audits with fact rows, stop if any new audit carries a Halt event,
 stage every completed audit not staged yet, and bring the customer dimension
-up to date with all staged users.
+up to date with the users they staged.
 
 The audits a run opens are recorded before anything else is written, and the
 record is cleared at the end.  A run stopped after any write is resumed by the
@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import audit as A
-from kiln.operators import scd as D
 from kiln.operators import staging as Q
 from kiln.operators.events import events_to_append, raise_on_halt
 from kiln.operators.screening import EVENT_COLUMNS, screen_events
 from kiln.plans import audits, screening, suites
 from kiln.plans.audits import close_audits, open_incremental_audits
 from kiln.plans.common import DEFAULTS, ErpFolder, RunParameters, run_concurrently
-from kiln.plans.customers import CUSTOMER, CUSTOMER_BATCH, write_dimension
+from kiln.plans.customers import apply_staged
 from kiln.plans.staging import stage_completed
 from kiln.sources.entities import ERP_SOURCES, FISCAL_CALENDARS, ORDERS, PRODUCTS, USERS, Source
 from kiln.sources.schemas import AUDIT, ERROR_EVENT
@@ -99,11 +98,7 @@ def run_daily_load(
     ])
     staged_users = staged[entities.index(USERS)]
 
-    # The staged table has each user's newest accepted row, whenever its audit
-    # was completed; users that did not change get no new version.
-    batch = staged_users.where(F.col(CUSTOMER.record_id).isNotNull()).select(*CUSTOMER_BATCH)
-    dim = wh.read_snapshot("dim_customer")
-    write_dimension(wh, D.scd_merge(dim, batch, CUSTOMER, params.as_of.date()))
+    apply_staged(wh, staged_users, ledger, params.as_of.date())
     if opened:
         wh.write_snapshot(CURRENT_RUN, spark.createDataFrame([], AUDIT))
     return [r.asDict() for r in opened]

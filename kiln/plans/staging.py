@@ -11,6 +11,8 @@ from kiln.sources.entities import FISCAL_CALENDARS, ORDERS, PRODUCTS, USERS, Sou
 from kiln.sources.warehouse import Warehouse
 
 STAGED_AUDITS = "staged_audits"
+# Staged parts are rewritten as one when there are more than this many.
+MOST_PARTS = 30
 
 
 def scored_windows(folder: ErpFolder, source: Source, audits: DataFrame, events: DataFrame) -> DataFrame:
@@ -25,36 +27,48 @@ def staged_batches(folder: ErpFolder, source: Source, audits: DataFrame, events:
     return Q.with_audit_score(Q.reject(scored), A.of_audits(events, audits), audits)
 
 
+def staging_name(source: Source) -> str:
+    return f"staging_{source.table}"
+
+
+def staged_rows(wh: Warehouse, source: Source) -> DataFrame | None:
+    """The staged table of ``source``: each record's newest row over all parts."""
+    rows = wh.read_parts(staging_name(source))
+    # A single part holds each record once.
+    if rows is None or wh.part_count(staging_name(source)) == 1:
+        return rows
+    return Q.supersede(rows, source.record_id, ["audit_key", source.cdc])
+
+
 def stage_completed(
     spark: SparkSession, wh: Warehouse, folder: ErpFolder, source: Source, ledger: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Stage every completed, not yet staged audit of ``source``; return the staged table.
 
     All pending audits are staged in one pass (equal to staging them one by
-    one, oldest first, since superseding keeps the newest audit's row).  The
-    new table is written first and the list of staged audits after it; a rerun
-    after a stop between the two leaves out the audits that the table holds.
+    one, oldest first, since superseding keeps the newest audit's row) and
+    written as one new part, so a daily load writes only that day's rows.
+    The list of staged audits is written after it; a rerun after a stop
+    between the two leaves out the audits that the parts hold.
     """
-    name = f"staging_{source.table}"
-    staged = wh.read_snapshot(name)
+    name = staging_name(source)
+    parts = wh.read_parts(name)
     done = wh.read_snapshot(f"{name}_{STAGED_AUDITS}", "audit_key bigint")
     completed = A.audits_of(ledger, source.entity_key, [A.COMPLETED])
     pending = completed if done is None else completed.join(done, "audit_key", "left_anti")
-    if staged is not None:
-        # Audits whose rows were written just before a stop are in the table
-        # but not yet in the list.
-        pending = pending.join(staged.select("audit_key").distinct(), "audit_key", "left_anti")
+    if parts is not None:
+        pending = pending.join(parts.select("audit_key").distinct(), "audit_key", "left_anti")
     # Pending audits are ledger rows: fetched once, then reused without rescans.
     pending = local_copy(spark, pending)
-    if pending.isEmpty() and staged is not None:
-        return staged
+    if pending.isEmpty() and parts is not None:
+        return staged_rows(wh, source)
     batch = staged_batches(folder, source, pending, events)
-    rows = batch if staged is None else staged.unionByName(batch)
-    table = Q.supersede(rows, source.record_id, ["audit_key", source.cdc])
+    wh.append_part(name, Q.supersede(batch, source.record_id, ["audit_key", source.cdc]))
     applied = pending.select("audit_key") if done is None else done.unionByName(pending.select("audit_key"))
-    wh.write_snapshot(name, table)
     wh.write_snapshot(f"{name}_{STAGED_AUDITS}", applied.distinct())
-    return wh.read_snapshot(name)
+    if wh.part_count(name) > MOST_PARTS:
+        wh.replace_parts(name, staged_rows(wh, source))
+    return staged_rows(wh, source)
 
 
 def _stage_job(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -97,23 +111,28 @@ def stage_audit_score(spark, data_dir):
     return Q.audit_scores(folder.events(), audits)
 
 
+def append_windows(wh: Warehouse, folder: ErpFolder, audits: DataFrame, events: DataFrame) -> DataFrame:
+    """Append every scored, unrejected order row of the audits that ``order_windows`` lacks."""
+    held = wh.read_parts("order_windows")
+    if held is not None:
+        audits = audits.join(held.select("audit_key").distinct(), "audit_key", "left_anti")
+    audits = local_copy(folder.spark, audits)
+    if held is None or not audits.isEmpty():
+        wh.append_part("order_windows", staged_batches(folder, ORDERS, audits, events))
+    return wh.read_parts("order_windows")
+
+
 def stage_append(spark, data_dir):
     """Each completed order audit's scored rows appended to staging exactly once.
 
-    Every batch is appended, then all are appended again: the second pass
-    finds every audit already present and adds nothing.
+    The load is replayed: the second pass scores and writes only audits whose
+    window left no row, and adds nothing.
     """
     folder = ErpFolder(spark, data_dir)
-    ledger, events = folder.ledger(), folder.events()
     wh = Warehouse.fresh(spark, "stage_append")
-    completed = A.audits_of(ledger, ORDERS.entity_key, [A.COMPLETED])
-    batch = staged_batches(folder, ORDERS, completed, events)
-    empty = batch.limit(0)
-    wh.write_snapshot("staging_erp_orders", empty)
-    for _ in range(2):
-        staged = wh.read_snapshot("staging_erp_orders", empty.schema)
-        wh.write_snapshot("staging_erp_orders", Q.append_once(staged, batch))
-    return wh.read_snapshot("staging_erp_orders", empty.schema)
+    completed = A.audits_of(folder.ledger(), ORDERS.entity_key, [A.COMPLETED])
+    append_windows(wh, folder, completed, folder.events())
+    return append_windows(wh, folder, completed, folder.events())
 
 
 def stage_supersede(spark, data_dir):
@@ -132,14 +151,17 @@ def stage_latest_batch(spark, data_dir):
     )
 
 
-def stage_suspense(spark, data_dir):
-    """Rejected order records with the screens they failed, written as a table."""
-    folder = ErpFolder(spark, data_dir)
+def suspended_orders(folder: ErpFolder) -> DataFrame:
+    """Order records that an audit rejected, with the screens they failed in it."""
     audits = A.audits_of(folder.ledger(), ORDERS.entity_key)
     tagged = A.tag_windows(folder.raw(ORDERS).select(ORDERS.record_id, ORDERS.cdc), ORDERS.cdc, audits)
-    out = Q.suspense(tagged, folder.events(), ORDERS.record_id, ORDERS.cdc)
+    return Q.suspense(tagged, folder.events(), ORDERS.record_id, ORDERS.cdc)
+
+
+def stage_suspense(spark, data_dir):
+    """Rejected order records with the screens they failed, written as a table."""
     wh = Warehouse.fresh(spark, "stage_suspense")
-    wh.write_snapshot("suspense_erp_orders", out)
+    wh.write_snapshot("suspense_erp_orders", suspended_orders(ErpFolder(spark, data_dir)))
     return wh.read_snapshot("suspense_erp_orders")
 
 

@@ -47,6 +47,7 @@ ERROR_EVENT = _struct(
     ("error_event_key", BIGINT), ("audit_key", BIGINT), ("screen_name", STRING), ("error_subject", STRING),
     ("record_identifier", STRING), ("error_event_action", STRING),
 )
+AUDIT_COMPLETION = _struct(("audit_key", BIGINT), ("audit_completed_at", TIMESTAMP_NTZ))
 AUDIT_FACT = _struct(
     ("audit_key", BIGINT), ("gross_record_count", BIGINT), ("validated_record_count", BIGINT),
     ("error_event_count", BIGINT), ("clean_record_count", BIGINT), ("audit_completed_at", TIMESTAMP_NTZ),

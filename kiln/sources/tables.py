@@ -62,3 +62,14 @@ def read_entity(
 def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table of ``data_dir`` read under its declared schema."""
     return read_entity(spark, table_path(data_dir, name), DECLARED[name], name)
+
+
+class UnknownEntity(LookupError):
+    """The catalogue holds no table or view of the given name."""
+
+
+def read_catalog(spark: SparkSession, name: str) -> DataFrame:
+    """All rows and columns of the catalogue's table or view ``name`` (in any case)."""
+    if not spark.catalog.tableExists(name):
+        raise UnknownEntity(f"the catalogue has no table or view named {name!r}")
+    return spark.table(name)

@@ -8,6 +8,8 @@ previous state readable and a rerun writes the next number.  Append-only
 tables are partitioned by ``audit_key``.  Error events are appended after those
 already logged have been left out; tables that hold one batch per audit are
 written with dynamic partition overwrite, so writing a batch again replaces it.
+Staged rows grow by numbered parts, one for each load, so a load writes only
+its own rows; now and then the parts are rewritten as one.
 
 A warehouse may be *seeded* from a folder of existing tables: until the load
 writes its own snapshot of a table, the seed's copy is its state.
@@ -72,7 +74,8 @@ class Warehouse:
         fs, hpath, _ = _fs(self.spark, path)
         return bool(fs.exists(hpath))
 
-    def _versions(self, name: str) -> list[int]:
+    def versions(self, name: str) -> list[int]:
+        """The numbers of the complete snapshots of ``name``, oldest first."""
         fs, hpath, jvm = _fs(self.spark, self.path(name))
         if not fs.exists(hpath):
             return []
@@ -86,7 +89,7 @@ class Warehouse:
                     done.append(int(leaf[2:]))
         return sorted(done)
 
-    def _next_version(self, name: str) -> int:
+    def next_version(self, name: str) -> int:
         fs, hpath, _ = _fs(self.spark, self.path(name))
         if not fs.exists(hpath):
             return 1
@@ -99,11 +102,11 @@ class Warehouse:
 
     # -- snapshot tables ---------------------------------------------------
     def has_snapshot(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return bool(self.versions(name))
 
     def read_snapshot(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The newest complete snapshot of ``name``, else the seed's table, else None."""
-        versions = self._versions(name)
+        versions = self.versions(name)
         reader = self.spark.read
         if schema is None and versions:
             schema = self._schemas.get(name)
@@ -117,9 +120,11 @@ class Warehouse:
                 return reader.parquet(seed)
         return None
 
-    def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next snapshot of ``name`` and return its folder."""
-        target = f"{self.path(name)}/v={self._next_version(name):06d}"
+    def write_snapshot(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, version: int | None = None
+    ) -> str:
+        """Write ``df`` as the next snapshot of ``name`` (or number ``version``) and return its folder."""
+        target = f"{self.path(name)}/v={version or self.next_version(name):06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -128,6 +133,36 @@ class Warehouse:
             self._schemas[name] = df.schema
         return target
 
+    # -- tables that grow by parts -------------------------------------------
+    def _next_piece(self, name: str) -> int:
+        return max(self.next_version(f"{name}/parts"), self.next_version(f"{name}/whole"))
+
+    def append_part(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` as the next part of ``name``; parts written before stay as they are."""
+        self.write_snapshot(f"{name}/parts", df, version=self._next_piece(name))
+
+    def replace_parts(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` as the whole of ``name``: readers then skip everything written before it."""
+        self.write_snapshot(f"{name}/whole", df, version=self._next_piece(name))
+
+    def part_count(self, name: str) -> int:
+        """How many written pieces a reader of ``name`` puts together."""
+        return len(self._pieces(name))
+
+    def _pieces(self, name: str) -> list[str]:
+        whole = self.versions(f"{name}/whole")[-1:]
+        later = [v for v in self.versions(f"{name}/parts") if not whole or v > whole[0]]
+        return [f"{self.path(name)}/{kind}/v={v:06d}" for kind, numbers in (("whole", whole), ("parts", later)) for v in numbers]
+
+    def read_parts(self, name: str) -> DataFrame | None:
+        """All rows of ``name`` since it was last written whole; None before the first part."""
+        pieces = self._pieces(name)
+        if not pieces:
+            return None
+        schema = self._schemas.get(f"{name}/parts") or self._schemas.get(f"{name}/whole")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*pieces)
+
     # -- append-only tables partitioned by audit ---------------------------
     def write_partitions(self, name: str, df: DataFrame, partition_col: str = "audit_key") -> None:
         """Replace the partitions present in ``df`` and keep every other one."""

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "erp_users", "erp_orders", "erp_products", "erp_fiscal_calendars", "audit_ledger", "error_event_log",
+    "audit_completions",
 ]
 
 

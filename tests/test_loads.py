@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from kiln.operators.screening import EVENT_COLUMNS
 from kiln.plans import audits, daily_load, screening
 from kiln.plans.common import ErpFolder
+from kiln.plans.staging import staged_rows
+from kiln.sources.entities import ORDERS, USERS
 from kiln.sources.schemas import AUDIT, ERROR_EVENT
 from kiln.sources.warehouse import Warehouse
 from kiln.streaming import users as stream_users
@@ -52,14 +54,14 @@ def test_daily_load_rerun_opens_nothing_and_keeps_tables(spark):
         "ledger": sorted(map(tuple, wh.read_snapshot("audit_ledger", AUDIT).collect())),
         "events": wh.read_partitions("error_event_log", ERROR_EVENT).count(),
         "dim": sorted(map(tuple, wh.read_snapshot("dim_customer").collect())),
-        "orders": wh.read_snapshot("staging_erp_orders").count(),
+        "orders": staged_rows(wh, ORDERS).count(),
     }
     assert daily_load.run_daily_load(spark, wh, erp) == []
     after = {
         "ledger": sorted(map(tuple, wh.read_snapshot("audit_ledger", AUDIT).collect())),
         "events": wh.read_partitions("error_event_log", ERROR_EVENT).count(),
         "dim": sorted(map(tuple, wh.read_snapshot("dim_customer").collect())),
-        "orders": wh.read_snapshot("staging_erp_orders").count(),
+        "orders": staged_rows(wh, ORDERS).count(),
     }
     assert before["ledger"] == after["ledger"] and before["events"] == after["events"]
     assert before["orders"] == after["orders"]
@@ -106,7 +108,7 @@ def test_halt_event_stops_the_load_before_staging(spark, monkeypatch):
     monkeypatch.setattr(daily_load, "RUN_SCREENS", halting)
     with pytest.raises(HaltedLoad):
         daily_load.run_daily_load(spark, wh, erp)
-    assert not wh.has_snapshot("staging_erp_users") and not wh.has_snapshot("dim_customer")
+    assert staged_rows(wh, USERS) is None and not wh.has_snapshot("dim_customer")
     assert wh.has_snapshot("audit_fact")
     # The next call halts again; once released, the audit is staged.
     with pytest.raises(HaltedLoad) as halted:
@@ -114,7 +116,7 @@ def test_halt_event_stops_the_load_before_staging(spark, monkeypatch):
     opened = daily_load.run_daily_load(spark, wh, erp, released=halted.value.audit_keys)
     assert set(halted.value.audit_keys) <= {r["audit_key"] for r in opened}
     old = duck(folder).execute("SELECT DISTINCT audit_key FROM error_event_log WHERE error_event_action = 'Halt'").fetchall()
-    staged = wh.read_snapshot("staging_erp_orders")
+    staged = staged_rows(wh, ORDERS)
     assert staged.where(F.col("audit_key").isin([r[0] for r in old])).count() == 0
 
 
@@ -126,7 +128,7 @@ def _load_state(wh):
     events = wh.read_partitions("error_event_log", ERROR_EVENT).select(*EVENT_COLUMNS)
     tables = {"events": events, "ledger": wh.read_snapshot("audit_ledger", AUDIT)}
     for name in ("staging_erp_users", "staging_erp_orders", "dim_customer"):
-        table = wh.read_snapshot(name)
+        table = wh.read_snapshot(name) if name == "dim_customer" else staged_rows(wh, {"staging_erp_users": USERS}.get(name, ORDERS))
         tables[name] = table.drop(*[c for c in table.columns if c.endswith("_key") and c != "audit_key"])
     return {name: sorted(map(str, df.collect())) for name, df in tables.items()}
 
@@ -137,7 +139,7 @@ def test_stopped_load_ends_like_an_unbroken_one(spark, monkeypatch):
     whole = Warehouse.fresh(spark, "test-whole", seed_dir=folder)
     daily_load.run_daily_load(spark, whole, erp)
     expected = _load_state(whole)
-    users = whole.read_snapshot("staging_erp_users").where("id IS NOT NULL").select("id").distinct().count()
+    users = staged_rows(whole, USERS).where("id IS NOT NULL").select("id").distinct().count()
     assert whole.read_snapshot("dim_customer").select("id").distinct().count() == users
     # One warehouse is stopped again and again, each time one write later.
     wh = Warehouse.fresh(spark, "test-stopped", seed_dir=folder)
