@@ -107,7 +107,7 @@ def scd_apply(dim: DataFrame | None, batches: DataFrame, spec: ScdSpec) -> DataF
     """The whole dimension after applying ``batches`` to ``dim`` (None: no dimension yet).
 
     ``batches`` holds ``load_seq``, ``as_of`` (date) and the spec's columns,
-    one row per record and load.  Stored versions keep their keys; new
+    one row per record and load; a second one fails the job.  Stored versions keep their keys; new
     versions get unused keys in (load, record id) order.
     """
     rid, t0, t1, t2 = spec.record_id, list(spec.type_0), list(spec.type_1), list(spec.type_2)
@@ -119,9 +119,12 @@ def scd_apply(dim: DataFrame | None, batches: DataFrame, spec: ScdSpec) -> DataF
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("__load"))).alias(f"__t1_{c}") for c in t1]
     )
     # Several loads on one day count as their last.
-    days = b.groupBy(rid, "__as_of").agg(F.max_by(F.struct("__load", *attrs), "__load").alias("__r")).select(
-        rid, "__as_of", "__r.*"
+    days = b.groupBy(rid, "__as_of").agg(
+        F.max_by(F.struct("__load", *attrs), "__load").alias("__r"), F.collect_list("__load").alias("__loads")
     )
+    once = F.size("__loads") == F.size(F.array_distinct("__loads"))
+    repeated = F.concat(F.lit(f"a batch holds more than one row of {spec.name} "), F.coalesce(F.col(rid).cast("string"), F.lit("null")))
+    days = days.where(F.when(once, True).otherwise(F.raise_error(repeated))).select(rid, "__as_of", "__r.*")
 
     seq = days.select(
         rid, "__load", "__as_of", *t0, *t2,

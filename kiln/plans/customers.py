@@ -322,7 +322,7 @@ def orders_fact_load(spark, data_dir):
         "id", "customer_key", "order_date_key", "ship_date_key", "status", "quantity", "order_total", "row_quality_score"
     )
     wh = Warehouse.fresh(spark, "orders_fact_load")
-    wh.write_snapshot("fact_orders", fact.repartition("order_date_key"), partition_by=["order_date_key"])
+    wh.write_snapshot("fact_orders", fact.hint("rebalance", "order_date_key"), partition_by=["order_date_key"])
     return fact
 
 

@@ -127,3 +127,10 @@ def test_one_pass_equals_loads_one_by_one(spark, seed):
         spans = sorted((v["effective_date_key"], v["expiration_date_key"]) for v in versions)
         for (a0, a1), (b0, _) in zip(spans, spans[1:]):
             assert a1 < b0
+
+
+def test_a_batch_with_two_rows_for_one_id_is_refused(spark):
+    t = datetime(2020, 1, 1)
+    batch = _batch(spark, [(1, t, t, "A", False), (2, t, t, "B", False), (1, t, t, "C", False)])
+    with pytest.raises(Exception, match="more than one row of customer 1"):
+        D.scd_merge(None, batch, SPEC, date(2024, 1, 1)).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def test_order_stream_restarts_without_loss_or_doubles(spark):
     window = orders.withColumn("audit_key", F.lit(200000).cast("long"))
     want = {tuple(r) for r in screen_events(window, suites.orders_row_screens(), ORDERS).collect()}
     assert set(rows) == want
+    # What the stream remembers is its event log; no operator keeps state between batches.
+    assert not os.path.exists(f"{out}/_checkpoint/state")
+
+
+def test_order_batch_replayed_after_a_partial_write_adds_the_rest(spark):
+    orders = ErpFolder(spark, scale_dir("sf0.001")).raw(ORDERS)
+    wh = Warehouse.fresh(spark, "test-partial-events")
+    window = orders.withColumn("audit_key", F.lit(200000).cast("long"))
+    want = screen_events(window, suites.orders_row_screens(), ORDERS)
+    wh.append_partitions(stream_orders.EVENTS, want.where(F.crc32("record_identifier") % 2 == 0))
+    for _ in range(2):
+        stream_orders.append_missing_events(wh, orders, 200000)
+        got = wh.read_partitions(stream_orders.EVENTS, stream_orders.EVENTS_SCHEMA)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_user_stream_one_audit_per_batch(spark):
