@@ -124,12 +124,23 @@ class Scratch:
         if not root:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         self.spark, self.folder, self.made = spark, f"{root}/tables-{uuid.uuid4().hex}", 0
+        self.paths: dict[DataFrame, str] = {}
 
     def store(self, df: DataFrame) -> DataFrame:
         self.made += 1
         path = f"{self.folder}/{self.made}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[stored] = path
+        return stored
+
+    def drop(self, stored: DataFrame) -> None:
+        """Remove the files of a table from :meth:`store` that nothing reads any more."""
+        self._delete(self.paths.pop(stored))
+
+    def _delete(self, path: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     @staticmethod
     def result(df: DataFrame) -> DataFrame:
@@ -140,5 +151,4 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._delete(self.folder)

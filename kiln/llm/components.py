@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         ).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        tree = scratch.store(small.union(low).distinct())
+        last, tree = tree, scratch.store(small.union(low).distinct())
+        scratch.drop(last)
         # The same links as before: every node hangs under its smallest one.
         now = tree.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:

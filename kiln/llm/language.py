@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from kiln.llm.common import CACHE_ENTRIES, table, window_hashes, words_of
 
 BUCKETS = 1 << 16
+#: Parts of a language that are ranked apart before its sample is chosen.
+SHARDS = 64
 GRAMS = (1, 2, 3, 4)
 UNKNOWN = "und"
 #: Texts whose new words are looked up together.
@@ -127,37 +129,41 @@ def train_languages(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     rows_per_language: int = 1500, dims: int = 16, epochs: int = 6, rate: float = 0.5, rejected_share: float = 0.001,
 ) -> LanguageModel:
-    """Fit on at most ``rows_per_language`` rows of each language, chosen by a hash of their ids.
+    """Fit on at most ``rows_per_language`` rows of each language, chosen by a hash of id and text.
 
-    Rows without a language or without a letter in the text teach nothing.
-    ``rejected_share`` of held sample rows may fall below the score that
-    :func:`identify` rejects.  Raises ``ValueError`` if no row is left.
+    Rows without a language or without a letter in the text teach nothing; copies
+    of a row count once.  ``rejected_share`` of held sample rows may fall below the
+    score that :func:`identify` rejects.  Without any row to learn from the model
+    knows no language and rejects every text.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = labelled.select(F.xxhash64(id_col, text_col).alias("pick"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    ids = rows.select("id", "lang").withColumn("k", F.row_number().over(order)).where(F.col("k") <= rows_per_language)
-    sample = rows.join(F.broadcast(ids.select("id", "lang").distinct()), ["id", "lang"]).toPandas().drop_duplicates("text")
+    picks = rows.select("lang", "pick")
+    for part in (["lang", F.pmod("pick", F.lit(SHARDS))], ["lang"]):
+        order = Window.partitionBy(*part).orderBy("pick")
+        picks = picks.withColumn("k", F.row_number().over(order)).where(F.col("k") <= rows_per_language).drop("k")
+    sample = rows.join(F.broadcast(picks.distinct()), ["lang", "pick"]).dropDuplicates(["lang", "pick"]).toPandas()
+    sample = sample.sort_values(["pick", "lang"]).drop_duplicates("text")
     if sample.empty:
-        raise ValueError("no labelled text to learn from")
-    return _fit(sample.sort_values("id"), dims, epochs, rate, rejected_share)
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0)
+    return _fit(sample, dims, epochs, rate, rejected_share)
 
 
 def identify(model: LanguageModel, text: Column) -> Column:
     """``struct(lang, score, accepted)`` for a text column.
 
     Texts that are null or have no letter get ``und``, score 0 and are not
-    accepted.  Other columns of a row play no part.
+    accepted, and so do all texts if the model knows no language.  Other columns of a row play no part.
     """
 
     @F.pandas_udf("lang string, score double, accepted boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known = np.array([bool(t) and any(map(str.isalpha, t)) for t in batch], bool)
-            found = model.scores(words_of(t) for t in batch[known])
+            known = np.array([bool(model.languages and t) and any(map(str.isalpha, t)) for t in batch], bool)
             lang = np.full(len(batch), UNKNOWN, object)
             score = np.zeros(len(batch))
             if known.any():
+                found = model.scores(words_of(t) for t in batch[known])
                 lang[known] = np.array(model.languages, object)[found.argmax(axis=1)]
                 score[known] = found.max(axis=1)
             yield pd.DataFrame({"lang": lang, "score": score, "accepted": known & (score >= model.least_score)})

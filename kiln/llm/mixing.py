@@ -56,9 +56,14 @@ def source_targets(
     )
 
 
-def copies(id_: Column, rate: Column, seed: int) -> Column:
-    """How often a document is taken at ``rate``; the same for every run with ``seed``."""
-    chance = F.pmod(F.xxhash64(id_, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+def draw(id_: Column, text: Column, seed: int) -> Column:
+    """A document's number in [0, 1), the same for every run with ``seed``; without an id it comes from the text."""
+    hashed = F.when(id_.isNull(), F.xxhash64(text, F.lit(seed))).otherwise(F.xxhash64(id_, F.lit(seed)))
+    return F.pmod(hashed, F.lit(1 << 52)) / float(1 << 52)
+
+
+def copies(chance: Column, rate: Column) -> Column:
+    """How often a document that drew ``chance`` is taken at ``rate``."""
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("long")
 
 
@@ -68,18 +73,20 @@ def mix_counts(
     """Per document: size, its source's size and target, and ``copies`` that the mix takes.
 
     Documents without words have size 0; rows with a null source form a source
-    of their own.  Rows that repeat an id are taken equally often.
+    of their own.  Rows that repeat an id are taken equally often, and so are rows
+    without an id that repeat a text.
     """
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.store(docs.select(
-            F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+            F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+            draw(F.col(id_col), F.col(text_col), seed).alias("chance"),
         ))
         targets = scratch.store(source_targets(sizes, **mix)).withColumnRenamed("source", "name")
         rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
         return scratch.result(
             sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
                 F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                copies(F.col("id"), rate, seed).alias("copies"),
+                copies(F.col("chance"), rate).alias("copies"),
             )
         )
 
@@ -96,9 +103,8 @@ def mixed(
     # One row per source, computed first so that Spark knows its size when it plans the join.
     rates = Scratch.result(rates)
     taken = docs.join(rates, docs[source_col].eqNullSafe(F.col("__kiln_source")))
-    return taken.withColumn(
-        "__kiln_copy", F.explode(F.array_repeat(F.lit(1), copies(docs[id_col], F.col("__kiln_rate"), seed).cast("int")))
-    ).select(*(docs[c] for c in docs.columns))
+    times = copies(draw(docs[id_col], docs[text_col], seed), F.col("__kiln_rate"))
+    return taken.withColumn("__kiln_copy", F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select(*(docs[c] for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

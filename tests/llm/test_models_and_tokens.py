@@ -31,8 +31,8 @@ def test_language_of_held_out_texts(spark):
     found = docs.where("doc_id >= 250").union(spark.createDataFrame(more, docs.schema)).withColumn("p", identify(model, F.col("text"))).collect()
     assert all(r.p.lang == r.lang and r.p.accepted and 0 <= r.p.score <= 1 for r in found if r.doc_id < 1000)
     assert all((r.p.lang, r.p.score, r.p.accepted) == ("und", 0.0, False) for r in found if r.doc_id >= 1000)
-    with pytest.raises(ValueError):
-        train_languages(docs.limit(0))
+    nothing = docs.select(identify(train_languages(docs.limit(0)), F.col("text")).alias("p")).select("p.*").distinct()
+    assert [tuple(r) for r in nothing.collect()] == [("und", 0.0, False)]
 
 
 def test_scores_against_word_counts(spark):
