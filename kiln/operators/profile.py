@@ -11,8 +11,10 @@ per-partition candidates so that only candidates are shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 # Up to this many distinct (column, value) pairs are ranked with a per-column
 # window; beyond it the range-partitioned running count is used.
 WINDOW_ROWS = 2_000_000
+# Values a task counts for heavy hitters, as a multiple of the most it can send on.
+ROOM = 100
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -268,6 +272,42 @@ def profile_frequencies(df: DataFrame, columns: Sequence[str], k: int = 5) -> Da
     )
 
 
+class FrequentValues:
+    """Counts of the frequent values of a stream, in bounded memory.
+
+    When more than ``room`` values are held, all counts are lowered by the
+    one ranked just after ``room`` and those left without any are dropped
+    (Misra-Gries).  Each lowering takes its amount from more than ``room``
+    values, so a count is low by less than ``1 / room`` of the rows.
+    """
+
+    def __init__(self, room: int):
+        self.room, self.lowered = room, 0
+        self.parts: list[pd.Series] = []
+        self.waiting = 0
+
+    def add(self, values: pd.Series) -> None:
+        self.parts.append(values.value_counts())
+        self.waiting += len(self.parts[-1])
+        # Merging only when as many counts wait as are held keeps it linear.
+        if self.waiting > 2 * self.room:
+            self._merge()
+
+    def _merge(self) -> pd.Series:
+        counts = pd.concat(self.parts).groupby(level=0, sort=False).sum() if self.parts else pd.Series(dtype="int64")
+        if len(counts) > self.room:
+            least = int(np.partition(counts.to_numpy(), -self.room - 1)[-self.room - 1])
+            self.lowered += least
+            counts = counts[counts > least] - least
+        self.parts, self.waiting = [counts], len(counts)
+        return counts
+
+    def above(self, least: float) -> pd.Series:
+        """Values that may occur more than ``least`` times, with their counts."""
+        counts = self._merge()
+        return counts[counts > least - self.lowered]
+
+
 def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Values holding at least ``min_share`` of all rows, with counts that may
     be low by at most ``error`` of all rows.
@@ -276,25 +316,26 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float = 0.01
     ``error`` of that task's rows, so the shuffle carries at most
     ``1 / error`` candidates per task and column.  A value dropped in a task
     loses fewer than ``error`` times that task's rows, hence less than
-    ``error`` of all rows overall.  Values are reported when the estimate
-    reaches ``min_share - error``; the row total comes from a count that
-    reads no column data.
+    ``error`` of all rows overall.  Within a task the counts of rare values
+    are dropped on the way (see :class:`FrequentValues`), so its time grows
+    with its rows and its memory does not.  Values are reported when the
+    estimate reaches ``min_share - error``; the row total comes from a count
+    that reads no column data.
     """
     cols = list(columns)
     total = df.count()
     out_schema = "column_name string, value string, n long"
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, pd.Series] = {}
+        counters = {c: FrequentValues(math.ceil(ROOM / error)) for c in cols}
         rows = 0
         for pdf in batches:
             rows += len(pdf)
-            for c in cols:
-                vc = pdf[c].dropna().value_counts()
-                totals[c] = vc if c not in totals else totals[c].add(vc, fill_value=0)
+            for c, counter in counters.items():
+                counter.add(pdf[c])
         frames = [pd.DataFrame({"column_name": pd.Series(dtype=str), "value": pd.Series(dtype=str), "n": pd.Series(dtype="int64")})]
-        for c, vc in totals.items():
-            keep = vc[vc > error * rows]
+        for c, counter in counters.items():
+            keep = counter.above(error * rows)
             frames.append(pd.DataFrame({"column_name": c, "value": keep.index.astype(str), "n": keep.values.astype("int64")}))
         yield pd.concat(frames, ignore_index=True)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kiln.operators import profile as P
@@ -61,6 +62,18 @@ def test_heavy_hitters_on_a_hot_key(spark):
     assert hits == {("1", 3000)}
 
 
+def test_frequent_values_hold_few_counts():
+    # Made-up stream: one value in every tenth row, all others once.
+    counter, rows = P.FrequentValues(room=50), 0
+    for start in range(0, 20_000, 100):
+        counter.add(pd.Series(["hot" if i % 10 == 0 else str(i) for i in range(start, start + 100)]))
+        rows += 100
+        assert sum(map(len, counter.parts)) <= 3 * counter.room
+    counts = counter.above(0.05 * rows)
+    assert list(counts.index) == ["hot"]
+    assert 2000 - rows / counter.room <= counts["hot"] <= 2000
+
+
 def test_bernoulli_sample_rate_and_repeatability(spark):
     folder = scale_dir("sf0.01")
     orders = profiling.orders(spark, folder)
