@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -46,21 +47,19 @@ def _as_text(df: DataFrame, c: str) -> Column:
 def value_counts(df: DataFrame, columns: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
     """``column_name, value, num, n``: rows per distinct value of each column (null included).
 
-    ``num`` is the value as a double for the ``numeric`` columns.  One
-    unpivot and one aggregate for all columns; repeats collapse per task.
+    ``num`` is the value as a double for the ``numeric`` columns.  Each column
+    is read and counted by tasks of its own, so no task holds the distinct
+    values of several columns; repeats collapse before the shuffle.
     """
     numeric = set(numeric)
-    rows = F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
+    counts = [
+        df.select(
             _as_text(df, c).alias("value"),
             (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"),
-        )
+        ).groupBy("value", "num").agg(F.count(F.lit(1)).alias("n")).select(F.lit(c).alias("column_name"), "*")
         for c in columns
-    ]))
-    return df.select(rows.alias("__v")).select("__v.*").groupBy("column_name", "value", "num").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    ]
+    return reduce(DataFrame.unionAll, counts)
 
 
 def exact_quartiles(counts: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:

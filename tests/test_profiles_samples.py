@@ -74,6 +74,17 @@ def test_frequent_values_hold_few_counts():
     assert 2000 - rows / counter.room <= counts["hot"] <= 2000
 
 
+def test_value_counts_keep_columns_apart(spark):
+    # No task holds the distinct values of several columns.
+    df = spark.range(1000).select("id", F.col("id").cast("string").alias("text"), (F.col("id") % 3).alias("few"))
+    counts = P.value_counts(df, df.columns, ["id"])
+    mixed = counts.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("column_name").alias("columns"))
+    assert mixed.where("columns > 1").count() == 0
+    assert {tuple(r) for r in counts.where("column_name = 'few'").collect()} == {
+        ("few", "0", None, 334), ("few", "1", None, 333), ("few", "2", None, 333)
+    }
+
+
 def test_bernoulli_sample_rate_and_repeatability(spark):
     folder = scale_dir("sf0.01")
     orders = profiling.orders(spark, folder)
