@@ -113,6 +113,8 @@ def scd_apply(dim: DataFrame | None, batches: DataFrame, spec: ScdSpec) -> DataF
     rid, t0, t1, t2 = spec.record_id, list(spec.type_0), list(spec.type_1), list(spec.type_2)
     attrs = spec.attributes
     b = batches.select(F.col(LOAD).cast("long").alias("__load"), F.col(AS_OF).cast("date").alias("__as_of"), rid, *attrs)
+    # A record has one row per load, so all its steps run where its rows are dealt once.
+    b = b.repartition(rid)
 
     # Type 1: the last non-null batch value of each record (null orderings are skipped).
     last_t1 = b.groupBy(rid).agg(
@@ -120,7 +122,7 @@ def scd_apply(dim: DataFrame | None, batches: DataFrame, spec: ScdSpec) -> DataF
     )
     # Several loads on one day count as their last.
     days = b.groupBy(rid, "__as_of").agg(
-        F.max_by(F.struct("__load", *attrs), "__load").alias("__r"), F.collect_list("__load").alias("__loads")
+        F.max_by(F.struct("__load", *t0, *t2), "__load").alias("__r"), F.collect_list("__load").alias("__loads")
     )
     once = F.size("__loads") == F.size(F.array_distinct("__loads"))
     repeated = F.concat(F.lit(f"a batch holds more than one row of {spec.name} "), F.coalesce(F.col(rid).cast("string"), F.lit("null")))

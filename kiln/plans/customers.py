@@ -302,8 +302,8 @@ def orders_fact_load(spark, data_dir):
     """Order facts keyed to the customer version valid on the order date, written by date.
 
     Staging the orders and replaying the customer history write different
-    tables, so they run side by side.  The result returned is the join of
-    those two stored snapshots, the same rows as the fact table written.
+    tables, so they run side by side.  The result returned is the fact table
+    as written, so the orders are joined to their customers once.
     """
     staged_orders, customers = run_concurrently(
         lambda: stage_orders_quality(spark, data_dir), lambda: dim_customer_history_replay(spark, data_dir)
@@ -323,7 +323,7 @@ def orders_fact_load(spark, data_dir):
     )
     wh = Warehouse.fresh(spark, "orders_fact_load")
     wh.write_snapshot("fact_orders", fact.hint("rebalance", "order_date_key"), partition_by=["order_date_key"])
-    return fact
+    return wh.read_snapshot("fact_orders", fact.schema).select(*fact.columns)
 
 
 def surrogate_keys(spark, data_dir):

@@ -67,6 +67,13 @@ def test_fact_keys_match_a_plain_join(spark):
     assert fact.count() == orders.count()
 
 
+def test_fact_returned_is_the_table_written(spark):
+    # Reading it back spares a second join of all orders to their customers.
+    fact = C.orders_fact_load(spark, scale_dir("sf0.001"))
+    files = fact.inputFiles()
+    assert files and all("/fact_orders/" in f and "/order_date_key=" in f for f in files)
+
+
 def _values(df):
     return sorted(map(str, df.drop(CUSTOMER.key).collect()))
 
