@@ -18,6 +18,8 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -30,8 +32,8 @@ from kiln.llm.common import CACHE_ENTRIES, Scratch, open_file, table
 #: Magic numbers of skippable frames and of a seek table's last bytes.
 IDS_MAGIC, SEEK_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
-#: Texts whose new words are encoded together.
-TEXTS = 256
+#: Texts whose words are looked up together, and new words that are encoded as one text.
+TEXTS, WORDS = 512, 200
 
 
 class Encoder:
@@ -44,30 +46,52 @@ class Encoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token starts with a space, which the vocabulary writes as a letter.
+        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def after_space(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each word with a space before it; no word holds or meets another white space at its ends."""
+        for some in itertools.batched(words, WORDS):
+            # One text of many words costs less than many texts; its ids are cut before each space.
+            data = self.whole([" " + " ".join(some)])[0]
+            starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")])).tolist()
+            if len(starts) == len(some) and starts[0] == 0:
+                yield from (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))
+            else:
+                yield from self.whole([" " + word for word in some])
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; null and empty texts have none."""
         for some in itertools.batched(texts, TEXTS):
+            some = [text or "" for text in some]
             if len(self.known) > CACHE_ENTRIES:
                 self.known.clear()
-            starts, rests, new = [], [], set()
-            for text in some:
-                first, *rest = (text or "").split(" ")
-                unknown = set(rest).difference(self.known)
-                # Spaces next to other white space are encoded together.
-                if first[-1:].isspace() or (rest and not first) or any(not x or x[0].isspace() or x[-1].isspace() for x in unknown):
-                    first, rest = text, []
-                else:
-                    new |= unknown
-                starts.append(first)
-                rests.append(rest)
-            words = list(new)
-            self.known.update(zip(words, self.whole([" " + word for word in words])))
-            for start, rest in zip(self.whole(starts), rests):
-                yield start + b"".join(map(self.known.__getitem__, rest))
+            split = pc.split_pattern(pa.array(some, pa.large_string()), " ")
+            edges = split.offsets.to_numpy()
+            coded = split.flatten().dictionary_encode()
+            place, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+            # Spaces next to other white space are encoded together.
+            odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in words])
+            new = [w for w, is_odd in zip(words, odd.tolist()) if not is_odd and w not in self.known]
+            self.known.update(zip(new, self.after_space(new)))
+            parts = [self.known.get(w, b"") for w in words]
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            # No space stands before a text's first word, which is encoded apart.
+            own = sizes[place]
+            own[edges[:-1]] = 0
+            ends = np.concatenate([[0], np.cumsum(own)])
+            from_ = (np.cumsum(sizes) - sizes)[place] - ends[:-1]
+            ids = np.frombuffer(b"".join(parts), "<u4")[np.repeat(from_, own) + np.arange(ends[-1])]
+            together = np.logical_or.reduceat(odd[place], edges[:-1]).tolist()
+            starts = self.whole([text if all_ else text.partition(" ")[0] for text, all_ in zip(some, together)])
+            cuts = ends[edges].tolist()
+            for start, all_, a, b in zip(starts, together, cuts, cuts[1:]):
+                yield start if all_ else start + ids[a:b].tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -83,6 +83,18 @@ def test_pieces_encode_like_whole_texts():
     assert list(encoder.encode([None, ""])) == [b"", b""]
 
 
+def test_new_words_are_encoded_as_few_texts(monkeypatch):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghé,.'\n7", k=rng.randint(1, 9))).strip() or "a" for _ in range(3000)]
+    texts = [" ".join(words[k : k + 300]) for k in range(0, 3000, 300)]
+    expected, given, whole = encoder.whole(texts), [], encoder.whole
+    monkeypatch.setattr(encoder, "whole", lambda some: given.extend(some) or whole(some))
+    assert list(encoder.encode(texts)) == expected
+    assert len(given) < 50
+
+
 def test_token_file_reads_one_document_and_notices_damage():
     out = io.BytesIO()
     writer = TokenFileWriter(out, 2)
