@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import Scratch, WordHashes, groups_of, mix, table, tiles, window_hashes, words_of
+from kiln.llm.common import Scratch, WordHashes, groups_of, mix, table, tiles, wide_rows, window_hashes, words_of
 from kiln.llm.components import connected_components
 
 #: Neighbouring shingles, in hash order, that documents must share to meet.
@@ -143,7 +143,7 @@ def shingle_components(
                 "shingles": [s.tobytes() for s in sets], "bitmap": [bitmap(s) for s in sets],
             })
 
-    with Scratch(docs.sparkSession) as scratch:
+    with wide_rows(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         sketches = scratch.store(
             texts.mapInPandas(sketch, "id long, n long, set_hash binary, keys array<long>")
         )

@@ -14,7 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -94,12 +94,6 @@ class Encoder:
                 yield start if all_ else start + ids[a:b].tobytes()
 
 
-@lru_cache(maxsize=1)
-def encoder_of(tokenizer: str) -> Encoder:
-    """One encoder for all tasks of a worker process, with the words it knows."""
-    return Encoder(tokenizer)
-
-
 class TokenFileWriter:
     """Appends documents to one file; ``close`` writes the ids and the seek table."""
 
@@ -170,16 +164,18 @@ def write_token_files(
     new file, and only the listed ones count.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        source = f.read()
-    width = 2 if max(Tokenizer.from_str(source).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-    tokenizer = docs.sparkSession.sparkContext.broadcast(source)
+        encoder = Encoder(f.read())
+    width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+    # A worker process keeps a broadcast encoder, with the words it knows, for
+    # all its tasks here, and frees it when it goes on to other work.
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, total, writer = TaskContext.get().partitionId(), 0, None
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.zst"
         for batch in batches:
-            for doc_id, known, ids in zip(batch.id, batch.known, encoder_of(tokenizer.value).encode(batch.text)):
+            for doc_id, known, ids in zip(batch.id, batch.known, shared.value.encode(batch.text)):
                 if writer is None:
                     out = open_file(path, "w")
                     writer = TokenFileWriter(out, width)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from kiln.llm.common import Scratch, words_of
+from kiln.llm.common import WIDE_ROWS, Scratch, words_of
 from kiln.llm.components import connected_components
 from kiln.llm.embedding_links import linked_vectors
 from kiln.llm.shingle_join import shingle_components
@@ -95,3 +95,13 @@ def test_linked_vectors_equal_brute_force(spark):
     count = {i: sum(i in link for link in links) for i in part}
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (count[i], c, c == i) for i, c in part.items()}
     assert len(links) > 40
+
+
+def test_sets_reach_python_in_small_batches(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, seen, store = spark.conf.get(name), [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, df: seen.append(int(spark.conf.get(name))) or store(self, df))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_components(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    assert seen and max(seen) <= WIDE_ROWS
+    assert spark.conf.get(name) == before
