@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.llm.common import words_of
+from kiln.llm import language_model
 from kiln.llm.language import identify, train_languages
 from kiln.llm.language_model import END, text_scores
 from kiln.llm.token_files import Encoder, TokenFile, TokenFileWriter, default_tokenizer, token_digests, write_token_files
@@ -64,6 +65,18 @@ def test_scores_know_the_words_before(spark):
     assert score[600] > score[601] + 3
 
 
+def test_scores_do_not_depend_on_how_words_are_dealt(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(k, invented(rng, ["ka", "ro", "mi"], 40), rng.choice(["xx", "yy", None]), k % 4 != 0) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, train boolean")
+    found = []
+    for size in (10**9, 1000):
+        # Small groups make the frequent contexts shared ones.
+        monkeypatch.setattr(language_model, "GROUP_BYTES", size)
+        found.append({r.doc_id: r.score for r in text_scores(docs, F.col("train"), rounds=0).collect()})
+    assert found[0] == pytest.approx(found[1], rel=1e-9)
+
+
 def test_scores_know_rare_languages(spark):
     rng = random.Random(3)
     rows = [(k, " ".join(rng.choices(["ka", "ro", "mi"], k=8)), "xx", True) for k in range(400)]
