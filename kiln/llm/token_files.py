@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -33,63 +34,112 @@ from kiln.llm.common import CACHE_ENTRIES, Scratch, open_file, table
 IDS_MAGIC, SEEK_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
 #: Texts whose words are looked up together, and new words that are encoded as one text.
-TEXTS, WORDS = 512, 200
+TEXTS, WORDS = 1024, 1000
+
+
+#: Letters that begin a word and what follows them.
+LETTERS = re.compile(r"([^\W\d_]+)([\x00-@\[-`{-\x7f].*)", re.DOTALL)
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of all items of the spans, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class Encoder:
     """Token ids, as little-endian 32-bit integers, of whole texts.
 
     Byte-level BPE never merges across a single space between two other
-    characters, so stretches between such spaces are encoded once and kept.
+    characters, nor a letter with a sign after it, so stretches between such
+    places are encoded once and kept.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token starts with a space, which the vocabulary writes as a letter.
         self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        #: Signs are looked up after this letter; not if they could belong to an added token.
+        self.letter = "a"
+        self.letter_ids = len(self.whole([" " + self.letter])[0]) // 4
+        self.cuts = not any(LETTERS.match(x.content) for x in self.tokenizer.get_added_tokens_decoder().values())
+        self.forget()
+
+    def forget(self) -> None:
+        #: Number of each known word; its ids lie in ``ids`` between two ``ends``.
+        self.known: dict[str, int] = {}
+        self.ids, self.ends, self.odd = np.empty(0, "<u4"), np.zeros(1, np.int64), np.empty(0, bool)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def after_space(self, words: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each word with a space before it; no word holds or meets another white space at its ends."""
+    def after_space(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids and their numbers for words with a space before each; none holds or meets another white space at its ends."""
+        ids, sizes = [], []
         for some in itertools.batched(words, WORDS):
             # One text of many words costs less than many texts; its ids are cut before each space.
-            data = self.whole([" " + " ".join(some)])[0]
-            starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")])).tolist()
+            found = np.frombuffer(self.whole([" " + " ".join(some)])[0], "<u4")
+            starts = np.flatnonzero(self.spaced[found])
             if len(starts) == len(some) and starts[0] == 0:
-                yield from (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))
+                ids.append(found)
+                sizes.append(np.diff(starts, append=len(found)))
             else:
-                yield from self.whole([" " + word for word in some])
+                apart = [np.frombuffer(x, "<u4") for x in self.whole([" " + word for word in some])]
+                ids.extend(apart)
+                sizes.append(np.array([len(x) for x in apart]))
+        return ids, sizes
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """Numbers of the words, after encoding those that are new."""
+        new = list(dict.fromkeys(w for w in words if w not in self.known))
+        # Spaces next to other white space are encoded together.
+        odd = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+        if odd:
+            apart = set(odd)
+            new = [w for w in new if w not in apart]
+        ids, sizes = self.after_space(new)
+        self.known.update(zip(itertools.chain(new, odd), itertools.count(len(self.known))))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([*sizes, np.zeros(len(odd), np.int64)]))])
+        self.odd = np.concatenate([self.odd, np.zeros(len(new), bool), np.ones(len(odd), bool)])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, the number of each word's ids, and which words are not encoded apart."""
+        at, rest = [], []
+        if self.cuts:
+            for k, word in enumerate(words):
+                if not word.isalpha() and (cut := LETTERS.fullmatch(word)) and cut[1].isalpha() and not word[-1].isspace():
+                    words[k] = cut[1]
+                    at.append(k)
+                    rest.append(self.letter + cut[2])
+        number = self.numbers(words + rest)
+        starts, sizes = np.zeros((2, len(words), 2), np.int64)
+        every = np.diff(self.ends)[number]
+        starts[:, 0], sizes[:, 0] = self.ends[number[: len(words)]], every[: len(words)]
+        starts[at, 1], sizes[at, 1] = self.ends[number[len(words) :]] + self.letter_ids, every[len(words) :] - self.letter_ids
+        return self.ids[spans(starts.ravel(), sizes.ravel())], sizes.sum(axis=1), self.odd[number[: len(words)]]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; null and empty texts have none."""
         for some in itertools.batched(texts, TEXTS):
             some = [text or "" for text in some]
             if len(self.known) > CACHE_ENTRIES:
-                self.known.clear()
+                self.forget()
             split = pc.split_pattern(pa.array(some, pa.large_string()), " ")
             edges = split.offsets.to_numpy()
             coded = split.flatten().dictionary_encode()
-            place, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-            # Spaces next to other white space are encoded together.
-            odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in words])
-            new = [w for w, is_odd in zip(words, odd.tolist()) if not is_odd and w not in self.known]
-            self.known.update(zip(new, self.after_space(new)))
-            parts = [self.known.get(w, b"") for w in words]
-            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            place = coded.indices.to_numpy()
+            ids, sizes, odd = self.pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
             # No space stands before a text's first word, which is encoded apart.
             own = sizes[place]
             own[edges[:-1]] = 0
-            ends = np.concatenate([[0], np.cumsum(own)])
-            from_ = (np.cumsum(sizes) - sizes)[place] - ends[:-1]
-            ids = np.frombuffer(b"".join(parts), "<u4")[np.repeat(from_, own) + np.arange(ends[-1])]
+            ids = ids[spans((np.cumsum(sizes) - sizes)[place], own)]
             together = np.logical_or.reduceat(odd[place], edges[:-1]).tolist()
             starts = self.whole([text if all_ else text.partition(" ")[0] for text, all_ in zip(some, together)])
-            cuts = ends[edges].tolist()
+            cuts = np.concatenate([[0], np.cumsum(own)])[edges].tolist()
             for start, all_, a, b in zip(starts, together, cuts, cuts[1:]):
                 yield start if all_ else start + ids[a:b].tobytes()
 

@@ -108,6 +108,17 @@ def test_new_words_are_encoded_as_few_texts(monkeypatch):
     assert len(given) < 50
 
 
+def test_letters_are_encoded_once_for_all_signs_after_them(monkeypatch):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    texts = ["so " + " ".join(f"wonderfully{sign}" for sign in ("", ",", ".", "!?", ".\nSo", "'s", "\n\n7", "²3", "×,"))]
+    expected, given, whole = encoder.whole(texts), [], encoder.whole
+    monkeypatch.setattr(encoder, "whole", lambda some: given.extend(some) or whole(some))
+    assert list(encoder.encode(texts)) == expected
+    # Once alone and with the two signs that are no ASCII characters.
+    assert "".join(given).count("wonderfully") == 3
+
+
 def test_token_file_reads_one_document_and_notices_damage():
     out = io.BytesIO()
     writer = TokenFileWriter(out, 2)
